@@ -272,25 +272,25 @@ class Cube:
             *[m.name for m in measures])
         return grouped.unionByName(total)
 
-    def pivot(self, rows: Sequence[str], column: str, members: Sequence,
-              measure: Measure, names: Sequence[str] | None = None,
-              fill=0, drop_null_rows: bool = True) -> DataFrame:
-        """Cross-tab: one output column per listed member of ``column``.
+    def with_columns(self, **columns: Column) -> Cube:
+        """A cube with more columns derived from fact columns."""
+        return replace(self, derived={**self.derived, **columns})
 
-        Members are fixed by the caller, so the schema does not depend on the
-        data and no extra job discovers them. Cells are conditional
-        aggregates over one pre-aggregated frame (one shuffle). Values
-        outside the member list fall in no column; empty cells take ``fill``
-        (``None`` leaves them null).
+    def pivot_cells(self, rows: Sequence[str], keys: Sequence[str],
+                    cells: Sequence[tuple[str, Column]], measure: Measure,
+                    fill=0, drop_null_rows: bool = True) -> DataFrame:
+        """Cross-tab with one output column per (name, condition over ``keys``).
+
+        The general form of :meth:`pivot`: a cell may test several key
+        columns, as for (wing, status) pairs.
         """
         rows = list(rows)
-        names = list(names) if names is not None else [safe_name(m) for m in members]
-        part = self.partials(rows + [column], [measure])
+        part = self.partials(rows + list(keys), [measure])
         if drop_null_rows and rows:
             part = part.dropna(subset=rows)
-        cells = []
-        for member, name in zip(members, names, strict=True):
-            match = F.col(column) == F.lit(member)
+        out = []
+        for name, match in cells:
+            match = F.coalesce(match, F.lit(False))
             if measure.kind in ("count", "sum"):
                 cell = F.sum(F.when(match, F.col(measure_partial(measure))))
                 if fill is not None:
@@ -299,8 +299,25 @@ class Cube:
                 cell = measure.combine(restrict=match)
                 if fill is not None:
                     cell = F.coalesce(cell, F.lit(fill).cast("double"))
-            cells.append(cell.alias(name))
-        return part.groupBy(*rows).agg(*cells)
+            out.append(cell.alias(name))
+        return part.groupBy(*rows).agg(*out)
+
+    def pivot(self, rows: Sequence[str], column: str, members: Sequence,
+              measure: Measure, names: Sequence[str] | None = None,
+              fill=0, drop_null_rows: bool = True) -> DataFrame:
+        """Cross-tab: one output column per listed member of ``column``.
+
+        Members are fixed by the caller, so the schema does not depend on the
+        data and no extra job discovers them. Cells are conditional
+        aggregates over one pre-aggregated frame (one shuffle). Values
+        outside the member list fall in no column; empty cells take ``fill``
+        (``None`` leaves them null).
+        """
+        names = list(names) if names is not None else [safe_name(m) for m in members]
+        cells = [(name, F.col(column) == F.lit(member))
+                 for member, name in zip(members, names, strict=True)]
+        return self.pivot_cells(rows, [column], cells, measure, fill=fill,
+                                drop_null_rows=drop_null_rows)
 
 
 def measure_partial(measure: Measure) -> str:
