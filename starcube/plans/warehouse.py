@@ -104,8 +104,14 @@ def load_warehouse(spark: SparkSession, star: HospitalStar, target: str | None =
     an existing warehouse as it was.
     """
     t = star.tables
+    # The fact is validated, written and audited: compute it once and cut
+    # its lineage in the shared checkpoint folder instead of re-running the
+    # version shuffle three times.
+    shared_dir(spark)
+    fact = star.fact.checkpoint(eager=True)
+    star = star.with_fact(fact)
     loads = {"patients": t.patients, "doctors": t.doctors, "services": t.services,
-             FACT_TABLE: star.fact}
+             FACT_TABLE: fact}
     for name, df in loads.items():
         key = KEYS[name] if name != FACT_TABLE else ()
         validate(df, name, key, REQUIRED[name])
