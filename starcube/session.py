@@ -16,8 +16,12 @@ from pyspark.sql import SparkSession
 
 # Settings a job over large star schemas wants: adaptive execution for
 # runtime join choice, partition coalescing and skew splitting, UTC so that
-# zone-less timestamps format as stored.
+# zone-less timestamps format as stored. The map-side group limit that Spark
+# adds before a "latest row per key" window is switched off: the versions of
+# one visit come from different exports, so a map task rarely holds two of
+# them and the extra sort before the shuffle is wasted work.
 RECOMMENDED_CONF = {
+    "spark.sql.optimizer.windowGroupLimitThreshold": "-1",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
