@@ -105,6 +105,17 @@ class Cube:
     def _is_fact_side(self, name: str) -> bool:
         return self._owner(name) is None
 
+    def is_fact_column(self, name: str) -> bool:
+        """Whether a cube column is stored on or derived from the fact."""
+        return self._is_fact_side(name)
+
+    def dimension_of(self, name: str) -> Dimension:
+        """The dimension that owns a column."""
+        owner = self._owner(name)
+        if owner is None:
+            raise KeyError(f"{name!r} is a fact column")
+        return owner
+
     def _dims_for(self, names: Sequence[str]) -> list[Dimension]:
         seen: list[Dimension] = []
         for name in names:

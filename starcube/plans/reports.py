@@ -46,13 +46,13 @@ def overview(spark: SparkSession, source: str | HospitalStar) -> DataFrame:
 def wing_ranking(spark: SparkSession, source: str | HospitalStar) -> DataFrame:
     """Wings by revenue, with encounters and each wing's share of total revenue.
 
-    The total is a scalar subquery over the same partial aggregate, so no
-    window gathers the groups into one partition and no join is needed.
+    The total is a window sum over the grouped result: one row per wing, so
+    the single window partition holds the members of one dimension, never
+    fact rows, and the fact is aggregated once.
     """
     cube = open_star(spark, source).cube
-    part = cube.partials(["wing"], [REVENUE, ENCOUNTERS])
-    grouped = part.groupBy("wing").agg(REVENUE.combine(), ENCOUNTERS.combine())
-    grand = part.agg(F.sum("_revenue_s")).scalar()
+    grouped = cube.aggregate(["wing"], [REVENUE, ENCOUNTERS])
+    grand = F.sum("revenue").over(Window.partitionBy())
     share = F.lit(100.0) * F.try_divide(F.col("revenue").cast("double"),
                                         F.nullif(grand, F.lit(0)).cast("double"))
     return (grouped.select("wing", "revenue", "encounters", share.alias("revenue_share_pct"))
@@ -60,14 +60,18 @@ def wing_ranking(spark: SparkSession, source: str | HospitalStar) -> DataFrame:
 
 
 def payment_mix(spark: SparkSession, source: str | HospitalStar) -> DataFrame:
-    """Encounters and share of all rows per payment method, most used first."""
+    """Encounters and share of all rows per payment method, most used first.
+
+    Shares divide by all rows, those without a payment method included: the
+    window sum runs over every group (one row per member) before the null
+    group is dropped.
+    """
     cube = open_star(spark, source).cube
-    part = cube.partials(["payment_method"], [ENCOUNTERS])
-    all_rows = part.agg(F.sum("_rows")).scalar()
-    counts = part.dropna(subset=["payment_method"]).groupBy("payment_method").agg(
-        ENCOUNTERS.combine())
+    counts = cube.aggregate(["payment_method"], [ENCOUNTERS])
+    all_rows = F.sum("encounters").over(Window.partitionBy())
     pct = F.lit(100.0) * F.try_divide(F.col("encounters").cast("double"), all_rows.cast("double"))
     return (counts.select("payment_method", "encounters", pct.alias("pct_of_rows"))
+                  .dropna(subset=["payment_method"])
                   .orderBy(F.desc("encounters"), "payment_method"))
 
 
@@ -159,17 +163,31 @@ MEMBER_DIMENSIONS = (("wing", "wing"), ("payment_method", "payment_method"),
 def dimension_members(spark: SparkSession, source: str | HospitalStar) -> DataFrame:
     """Distinct non-null members of each filterable dimension present in the cube.
 
-    One pre-aggregation of the fact by its own keys and foreign keys feeds
-    all dimensions; each partial row then yields one (dimension, member)
-    pair per dimension, and a distinct removes repeats map-side first.
+    One pass over the fact collects, as grouping sets, the distinct values
+    of its own dimension columns and of each foreign key. Each dimension is
+    then left-joined on those distinct keys only (a row of another grouping
+    set has a null key and matches nothing), so the joins are bounded by the
+    dimension sizes, not by the fact.
     """
     cube = open_star(spark, source).cube
-    part = cube.partials([c for _, c in MEMBER_DIMENSIONS], [])
+    columns = [c for _, c in MEMBER_DIMENSIONS]
+    dims = []
+    for c in columns:
+        if not cube.is_fact_column(c) and cube.dimension_of(c) not in dims:
+            dims.append(cube.dimension_of(c))
+    keys = [c for c in columns if cube.is_fact_column(c)] + [d.fact_key for d in dims]
+    distinct_keys = cube.fact.groupingSets([[k] for k in keys], *keys).agg(
+        F.count(F.lit(1)).alias("_rows"))
+    joined = distinct_keys
+    for d in dims:
+        attrs = [a for a in d.attributes if a in columns]
+        joined = joined.join(d.table.select(F.col(d.key).alias(d.fact_key), *attrs),
+                             d.fact_key, "left")
     pairs = F.array(*[F.struct(F.lit(name).alias("dimension"),
                                F.col(column).cast("string").alias("member"))
                       for name, column in MEMBER_DIMENSIONS])
-    return (part.select(F.inline(pairs)).dropna(subset=["member"]).distinct()
-                .orderBy("dimension", "member"))
+    return (joined.select(F.inline(pairs)).dropna(subset=["member"]).distinct()
+                  .orderBy("dimension", "member"))
 
 
 def gender_region_grid(spark: SparkSession, source: str | HospitalStar) -> DataFrame:

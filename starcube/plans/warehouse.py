@@ -168,18 +168,21 @@ def check_constraints(spark: SparkSession, source: str | HospitalStar) -> DataFr
 def orphan_counts(star: HospitalStar) -> DataFrame:
     """Rows and distinct keys per foreign key with no referenced row; nulls are not orphans.
 
-    Each test is a left anti join, which Spark plans as a broadcast or
-    shuffled hash anti join; the distinct keys come from the same rows.
+    Each test counts rows per foreign-key value, then keeps the values with
+    no match by a left anti join (broadcast or shuffled, as Spark chooses).
     """
     t = star.tables
     fact = star.fact
 
     def orphans(name: str, rows: DataFrame, fk: str, ref: DataFrame, key: str) -> DataFrame:
-        present = rows.select(F.col(fk).alias("_k")).filter(F.col("_k").isNotNull())
-        missing = present.join(ref.select(F.col(key).alias("_k")), "_k", "left_anti")
+        # Count rows per key value first: the anti join then sees each value
+        # once, so a key held by a large share of the rows cannot skew it.
+        per_key = (rows.select(F.col(fk).alias("_k")).filter(F.col("_k").isNotNull())
+                       .groupBy("_k").agg(F.count(F.lit(1)).alias("_n")))
+        missing = per_key.join(ref.select(F.col(key).alias("_k")), "_k", "left_anti")
         return missing.agg(F.lit(name).alias("foreign_key"),
-                           F.count(F.lit(1)).alias("orphan_rows"),
-                           F.count_distinct("_k").alias("orphan_keys"))
+                           F.coalesce(F.sum("_n"), F.lit(0).cast("bigint")).alias("orphan_rows"),
+                           F.count(F.lit(1)).alias("orphan_keys"))
 
     parts = [orphans("patient_id", fact, "patient_id", t.patients, "patient_id"),
              orphans("doctor_id", fact, "doctor_id", t.doctors, "doctor_id"),
