@@ -32,7 +32,7 @@ from dataclasses import dataclass, field, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starcube.operators.filters import Filter
+from starcube.operators.filters import Equals, Expr, Filter
 from starcube.operators.measures import Measure, WeightedMean
 
 
@@ -42,6 +42,10 @@ class Dimension:
 
     ``key`` is the dimension's unique key, ``fact_key`` the referencing fact
     column, ``attributes`` the dimension columns exposed in the cube.
+    ``stored`` marks a dimension whose attributes the fact already carries
+    (a materialised cube), so it is never joined; ``match_column`` is an
+    attribute that is never null in the dimension, so that a null in a
+    stored cube means the key found no match.
     """
 
     name: str
@@ -50,6 +54,25 @@ class Dimension:
     fact_key: str
     attributes: tuple[str, ...]
     how: str = "left"
+    stored: bool = False
+    match_column: str | None = None
+
+
+@dataclass(frozen=True)
+class Hierarchy:
+    """An ordered drill path, coarse to fine, such as (year, quarter, month, visit_date).
+
+    A level groups by its own key and every coarser key, because the paths
+    are not containment trees ('Urban' occurs in every region).
+    """
+
+    name: str
+    levels: tuple[str, ...]
+
+    def keys(self, level: str | int) -> list[str]:
+        """The grouping keys of a level, given by name or by depth (0 = coarsest)."""
+        depth = self.levels.index(level) if isinstance(level, str) else level
+        return list(self.levels[:depth + 1])
 
 
 @dataclass(frozen=True)
@@ -76,18 +99,30 @@ class Cube:
         return replace(self, filters=self.filters + tuple(flat))
 
     def join_type(self, dimension: str, how: str) -> Cube:
-        """A cube whose named dimension is joined with ``how`` (such as 'inner')."""
+        """A cube whose named dimension is joined with ``how`` (such as 'inner').
+
+        On a stored dimension an inner join becomes a filter on its match column.
+        """
+        found = [d for d in self.dimensions if d.name == dimension]
+        if not found:
+            raise KeyError(dimension)
+        if found[0].stored:
+            if how != "inner":
+                return self
+            if found[0].match_column is None:
+                raise ValueError(f"{dimension} is stored without a match column")
+            column = found[0].match_column
+            return self.where(Expr(F.col(column).isNotNull(), (column,)))
         dims = tuple(replace(d, how=how) if d.name == dimension else d
                      for d in self.dimensions)
-        if dims == self.dimensions and not any(d.name == dimension for d in dims):
-            raise KeyError(dimension)
         return replace(self, dimensions=dims)
 
     @property
     def columns(self) -> list[str]:
         names = list(self.fact.columns) + list(self.derived)
         for d in self.dimensions:
-            names.extend(d.attributes)
+            if not d.stored:
+                names.extend(d.attributes)
         return names
 
     # ------------------------------------------------------------------
@@ -124,7 +159,7 @@ class Cube:
                 seen.append(owner)
         # Inner joins change the row set, so they apply even when unused.
         for d in self.dimensions:
-            if d.how == "inner" and d not in seen:
+            if d.how == "inner" and not d.stored and d not in seen:
                 seen.append(d)
         return seen
 
@@ -169,6 +204,21 @@ class Cube:
             df = df.filter(f.predicate())
         return df.select(*columns)
 
+    def roll_up(self, hierarchy: Hierarchy, level: str | int,
+                measures: Sequence[Measure | WeightedMean]) -> DataFrame:
+        """Measures at one level of a hierarchy (its key and all coarser keys)."""
+        return self.aggregate(hierarchy.keys(level), measures)
+
+    def drill_down(self, hierarchy: Hierarchy, level: str | int,
+                   measures: Sequence[Measure | WeightedMean],
+                   path: Mapping[str, object] | None = None) -> DataFrame:
+        """Measures at ``level``, optionally only under a chosen parent.
+
+        ``path`` fixes coarser keys to members, such as ``{"wing": "Maternity"}``.
+        """
+        cube = self.where(*[Equals(k, v) for k, v in (path or {}).items()])
+        return cube.aggregate(hierarchy.keys(level), measures)
+
     def members(self, column: str) -> DataFrame:
         """Distinct non-null members of a column present in the (filtered) cube."""
         return (self.aggregate([column], [], drop_null_keys=True)
@@ -220,7 +270,10 @@ class Cube:
                                          + [c for f in self.filters for c in f.columns]))
         if not splittable or not needs_dims:
             if any(isinstance(m, WeightedMean) for m in measures) or not splittable:
-                df = self.rows(list(dict.fromkeys(by + [m.column for m in measures if m.column])))
+                # Keep every fact column: measure conditions may read any of
+                # them, and Catalyst prunes the ones left unused.
+                wanted = by + [m.column for m in measures if m.column] + list(self.fact.columns)
+                df = self.rows(list(dict.fromkeys(wanted)))
             else:
                 df = self._fact_with(by + [m.column for m in measures if m.column])
             if drop_null_keys:

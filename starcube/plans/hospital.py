@@ -13,12 +13,12 @@ so a dashboard can build the star once and run many reports on it.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starcube.functions import calendar as cal
-from starcube.operators.cube import Cube, Dimension
+from starcube.operators.cube import Cube, Dimension, Hierarchy
 from starcube.operators.versions import current_state
 from starcube.sources.tables import FACT_COLUMNS, RawTables, load_tables
 
@@ -50,6 +50,13 @@ SERVICE_CATEGORIES = ("Consultation", "Diagnostics", "Treatment", "Maternity", "
                       "Referral")
 
 
+# Drill paths of the hospital cube, coarse to fine.
+TIME = Hierarchy("time", ("year", "quarter", "month", "visit_date"))
+GEOGRAPHY = Hierarchy("geography", ("region", "residence_type"))
+OPERATIONS = Hierarchy("operations", ("wing", "payment_method", "specialty"))
+DEMOGRAPHICS = Hierarchy("demographics", ("gender", "insurance_provider", "region"))
+
+
 def billed_fact(encounters: DataFrame) -> DataFrame:
     """The fact table: per visit its latest version, kept only when billed.
 
@@ -62,16 +69,27 @@ def billed_fact(encounters: DataFrame) -> DataFrame:
 
 def star_cube(fact: DataFrame, patients: DataFrame, doctors: DataFrame,
               services: DataFrame) -> Cube:
-    """The hospital cube: fact left-joined to its three dimensions on demand."""
+    """The hospital cube: fact left-joined to its three dimensions on demand.
+
+    A fact that already carries a dimension's attributes (a materialised
+    cube) is not joined to that dimension again; calendar columns it stores
+    are read instead of derived.
+    """
+    # Names are never null in the registry, the roster and the catalog.
+    dims = (
+        Dimension("patients", patients, "patient_id", "patient_id", PATIENT_ATTRIBUTES,
+                  match_column="name"),
+        Dimension("doctors", doctors, "doctor_id", "doctor_id", DOCTOR_ATTRIBUTES,
+                  match_column="doctor_name"),
+        Dimension("services", services, "service_id", "primary_service_id", SERVICE_ATTRIBUTES,
+                  match_column="service_name"),
+    )
+    stored = set(fact.columns)
     return Cube(
         fact=fact,
-        dimensions=(
-            Dimension("patients", patients, "patient_id", "patient_id", PATIENT_ATTRIBUTES),
-            Dimension("doctors", doctors, "doctor_id", "doctor_id", DOCTOR_ATTRIBUTES),
-            Dimension("services", services, "service_id", "primary_service_id",
-                      SERVICE_ATTRIBUTES),
-        ),
-        derived=calendar_columns(),
+        dimensions=tuple(replace(d, stored=True) if set(d.attributes) <= stored else d
+                         for d in dims),
+        derived={k: v for k, v in calendar_columns().items() if k not in stored},
     )
 
 
