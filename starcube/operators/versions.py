@@ -5,9 +5,8 @@ per key, plus exact re-sends. The current state of a key is its version with
 the latest ordering value. ``row_number() = 1`` over a window keyed on the
 record key is the plan Spark handles best here: the shuffle is hash
 partitioned on the key (a visit has at most a handful of versions, so no
-partition is hot), Spark inserts a map-side group limit before the shuffle,
-and columns a query does not use are pruned through the window down to the
-Parquet scan.
+partition is hot), and columns a query does not use are pruned through the
+window down to the Parquet scan.
 """
 
 from __future__ import annotations
