@@ -99,6 +99,42 @@ def current_encounters(spark: SparkSession, source: str | HospitalStar) -> DataF
     return latest_versions(encounters, "encounter_id", "recorded_at")
 
 
+def bill_variance_by_wing(spark: SparkSession, source: str | HospitalStar) -> DataFrame:
+    """Per wing and visit month: recorded against line-computed revenue of billed visits.
+
+    Sizes waivers, discounts and missing or repeated lines over time: visits
+    whose recorded bill is missing or differs from the priced lines, and the
+    net difference where a bill was recorded.
+    """
+    star = open_star(spark, source)
+    bills = visit_bills(priced_lines(star.tables.charge_lines, star.tables.services))
+    fact = star.fact.select("encounter_id", "wing", "date", "total_bill_ksh")
+    joined = fact.join(bills.select("encounter_id", "computed_bill_ksh"), "encounter_id", "left")
+    computed = F.coalesce("computed_bill_ksh", F.lit(0).cast("bigint"))
+    recorded = F.col("total_bill_ksh")
+    return joined.groupBy("wing", F.date_format("date", "yyyy-MM").alias("month")).agg(
+        F.count(F.lit(1)).alias("visits"),
+        F.count_if(~recorded.eqNullSafe(computed)).alias("mismatched_visits"),
+        F.coalesce(F.sum(recorded), F.lit(0).cast("bigint")).alias("recorded_revenue"),
+        F.sum(computed).alias("computed_revenue"),
+        F.coalesce(F.sum(recorded - computed), F.lit(0).cast("bigint")).alias("difference_ksh"))
+
+
+def unbilled_backlog(spark: SparkSession, source: str | HospitalStar) -> DataFrame:
+    """Visits still open at their latest export, per visit month and wing.
+
+    A visit whose bill has not arrived stays open; the backlog shows where
+    and since when billing lags.
+    """
+    encounters = open_tables(spark, source).encounters
+    current = latest_versions(encounters.select("encounter_id", "date", "wing", "status",
+                                                "recorded_at"), "encounter_id", "recorded_at")
+    open_now = current.filter(F.col("status") == "open")
+    return open_now.groupBy(F.date_format("date", "yyyy-MM").alias("month"), "wing").agg(
+        F.count(F.lit(1)).alias("open_visits"),
+        F.to_date(F.min("date")).alias("oldest_visit_date"))
+
+
 # ----------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect).
 # ----------------------------------------------------------------------------
@@ -138,3 +174,22 @@ CURRENT_ENCOUNTERS_SQL = """
 SELECT DISTINCT e.* FROM encounters e
 WHERE e.recorded_at = (SELECT max(x.recorded_at) FROM encounters x
                        WHERE x.encounter_id = e.encounter_id)"""
+
+BILL_VARIANCE_BY_WING_SQL = f"""WITH {BILLED_FACT_SQL}, {_LINES},
+b AS (SELECT encounter_id, sum(amount_ksh) AS computed FROM pl GROUP BY 1),
+j AS (SELECT f.wing, strftime(f.date, '%Y-%m') AS month, f.total_bill_ksh AS recorded,
+             coalesce(b.computed, 0) AS computed
+      FROM f LEFT JOIN b ON f.encounter_id = b.encounter_id)
+SELECT wing, month, count(*) AS visits,
+       count(*) FILTER (WHERE recorded IS DISTINCT FROM computed) AS mismatched_visits,
+       coalesce(sum(recorded), 0) AS recorded_revenue, sum(computed) AS computed_revenue,
+       coalesce(sum(recorded - computed), 0) AS difference_ksh
+FROM j GROUP BY 1, 2"""
+
+UNBILLED_BACKLOG_SQL = """
+WITH l AS (SELECT encounter_id, max(recorded_at) AS last_at FROM encounters GROUP BY 1),
+c AS (SELECT DISTINCT e.encounter_id, e.date, e.wing, e.status FROM encounters e
+      JOIN l ON e.encounter_id = l.encounter_id AND e.recorded_at = l.last_at)
+SELECT strftime(date, '%Y-%m') AS month, wing, count(*) AS open_visits,
+       CAST(min(date) AS DATE) AS oldest_visit_date
+FROM c WHERE status = 'open' GROUP BY 1, 2"""

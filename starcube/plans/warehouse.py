@@ -13,6 +13,7 @@ unless a target folder is given.
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -92,8 +93,17 @@ SELECT wing, count(*) AS encounter_count, sum(total_bill_ksh) AS total_revenue,
 FROM {db}.fact_encounters GROUP BY wing"""
 
 
-def new_warehouse(spark: SparkSession, target: str | None) -> Warehouse:
-    return Warehouse(spark, target or new_run_dir(spark, "warehouse"), DATABASE)
+def new_warehouse(spark: SparkSession, target: str | None,
+                  database: str | None = DATABASE) -> Warehouse:
+    """A warehouse in ``target`` (default: a fresh folder below the shared folder).
+
+    ``database=None`` names a catalog database of its own for this run, for
+    scratch warehouses that must not repoint the shared ``hospital_dw`` names.
+    """
+    root = target or new_run_dir(spark, "warehouse")
+    if database is None:
+        database = f"{DATABASE}_{uuid.uuid4().hex[:12]}"
+    return Warehouse(spark, root, database)
 
 
 def load_warehouse(spark: SparkSession, star: HospitalStar, target: str | None = None
@@ -229,7 +239,7 @@ def encounter_details_view(spark: SparkSession, source: str | HospitalStar) -> D
     the view can also be inspected over data a full refresh would reject.
     """
     star = open_star(spark, source)
-    wh = new_warehouse(spark, None)
+    wh = new_warehouse(spark, None, database=None)
     t = star.tables
     for name, df in (("patients", t.patients), ("doctors", t.doctors),
                      ("services", t.services), (FACT_TABLE, star.fact)):
@@ -241,7 +251,7 @@ def encounter_details_view(spark: SparkSession, source: str | HospitalStar) -> D
 def revenue_by_wing_view(spark: SparkSession, source: str | HospitalStar) -> DataFrame:
     """The wing summary view, defined in the warehouse as vw_revenue_by_wing and read back."""
     star = open_star(spark, source)
-    wh = new_warehouse(spark, None)
+    wh = new_warehouse(spark, None, database=None)
     wh.write(FACT_TABLE, star.fact)
     wh.create_view(REVENUE_BY_WING_VIEW, REVENUE_BY_WING_VIEW_QUERY.format(db=DATABASE))
     return wh.table(REVENUE_BY_WING_VIEW)
@@ -357,10 +367,13 @@ def scan_fact_range(spark: SparkSession, source: str | HospitalStar,
 # ----------------------------------------------------------------------------
 # Changes to the stored fact
 # ----------------------------------------------------------------------------
-def stored_fact(spark: SparkSession, star: HospitalStar, target: str | None = None
-                ) -> Warehouse:
-    """A warehouse holding just the billed fact table (validated)."""
-    wh = new_warehouse(spark, target)
+def stored_fact(spark: SparkSession, star: HospitalStar, target: str | None = None,
+                database: str | None = None) -> Warehouse:
+    """A warehouse holding just the billed fact table (validated).
+
+    Without a database name it gets a catalog database of its own.
+    """
+    wh = new_warehouse(spark, target, database)
     wh.replace(FACT_TABLE, star.fact, KEYS[FACT_TABLE])
     return wh
 
