@@ -251,6 +251,42 @@ def approx_bill_quantiles(spark: SparkSession, source: str | HospitalStar,
                       F.col("q")[1].alias("p90_bill"))
 
 
+def readmissions(spark: SparkSession, source: str | HospitalStar, days: int = 30) -> DataFrame:
+    """Per wing: billed visits, and those starting within ``days`` of the previous discharge.
+
+    A visit is a readmission when the same patient's previous visit (by
+    start time, then encounter_id) was discharged at most ``days`` days
+    before it starts; discharge is the start plus the stay in days (0 when
+    unknown). The walk-in placeholder's visits count like any patient's.
+
+    A patient may own a large share of all visits, so no window is keyed
+    on the patient alone over visit rows. Visits are ranked within (patient,
+    visit day); each (patient, day) keeps only its last visit's discharge,
+    and the day rows, bounded by the calendar per patient, carry that to
+    the next visit day with a window per patient.
+    """
+    fact = open_star(spark, source).fact
+    visits = fact.select(
+        "encounter_id", "patient_id", "wing", "date", F.to_date("date").alias("_day"),
+        (F.col("date") + F.make_dt_interval(
+            F.coalesce("stay_duration_days", F.lit(0).cast("bigint")))).alias("_discharge"))
+    in_day = Window.partitionBy("patient_id", "_day").orderBy("date", "encounter_id")
+    ranked = visits.withColumn("_prev_in_day", F.lag("_discharge").over(in_day))
+    last_of_day = visits.groupBy("patient_id", "_day").agg(
+        F.max_by("_discharge", F.struct("date", "encounter_id")).alias("_last_discharge"))
+    by_day = Window.partitionBy("patient_id").orderBy("_day")
+    carried = last_of_day.select(
+        "patient_id", "_day", F.lag("_last_discharge").over(by_day).alias("_prev_day"))
+    joined = ranked.join(carried, ["patient_id", "_day"], "left")
+    previous = F.coalesce("_prev_in_day", "_prev_day")
+    limit = F.col("date") - F.make_dt_interval(F.lit(days))
+    readmitted = previous.isNotNull() & (previous >= limit)
+    return joined.groupBy("wing").agg(
+        F.count(F.lit(1)).alias("visits"),
+        F.count_if(readmitted).alias("readmissions"),
+        (F.lit(100.0) * F.count_if(readmitted) / F.count(F.lit(1))).alias("readmission_pct"))
+
+
 # ----------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect).
 # ----------------------------------------------------------------------------
@@ -343,3 +379,14 @@ SELECT g.gender, r.region,
        (SELECT count(*) FROM c WHERE c.gender = g.gender AND c.region = r.region) AS encounters
 FROM (SELECT DISTINCT gender FROM c WHERE gender IS NOT NULL) g,
      (SELECT DISTINCT region FROM c WHERE region IS NOT NULL) r"""
+
+READMISSIONS_SQL = f"""WITH {BILLED_FACT_SQL},
+v AS (SELECT wing, date,
+             lag(date + to_days(CAST(coalesce(stay_duration_days, 0) AS INTEGER)))
+               OVER (PARTITION BY patient_id ORDER BY date, encounter_id) AS prev_discharge
+      FROM f)
+SELECT wing, count(*) AS visits,
+       count(*) FILTER (WHERE prev_discharge >= date - INTERVAL 30 DAY) AS readmissions,
+       100.0 * count(*) FILTER (WHERE prev_discharge >= date - INTERVAL 30 DAY) / count(*)
+         AS readmission_pct
+FROM v GROUP BY wing"""
