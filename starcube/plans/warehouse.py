@@ -93,6 +93,16 @@ SELECT wing, count(*) AS encounter_count, sum(total_bill_ksh) AS total_revenue,
 FROM {db}.fact_encounters GROUP BY wing"""
 
 
+def _db(wh: Warehouse) -> str:
+    return f"`{wh.database}`"
+
+
+def define_views(wh: Warehouse) -> None:
+    """Create or replace the detail and wing summary views over the warehouse tables."""
+    wh.create_view(ENCOUNTER_DETAILS_VIEW, ENCOUNTER_DETAILS_VIEW_QUERY.format(db=_db(wh)))
+    wh.create_view(REVENUE_BY_WING_VIEW, REVENUE_BY_WING_VIEW_QUERY.format(db=_db(wh)))
+
+
 def new_warehouse(spark: SparkSession, target: str | None,
                   database: str | None = DATABASE) -> Warehouse:
     """A warehouse in ``target`` (default: a fresh folder below the shared folder).
@@ -133,8 +143,7 @@ def load_warehouse(spark: SparkSession, star: HospitalStar, target: str | None =
         if row["orphan_rows"]:
             log.warning("%d rows (%d keys) of %s have no match", row["orphan_rows"],
                         row["orphan_keys"], row["foreign_key"])
-    wh.create_view(ENCOUNTER_DETAILS_VIEW, ENCOUNTER_DETAILS_VIEW_QUERY.format(db=DATABASE))
-    wh.create_view(REVENUE_BY_WING_VIEW, REVENUE_BY_WING_VIEW_QUERY.format(db=DATABASE))
+    define_views(wh)
     return wh
 
 
@@ -244,7 +253,7 @@ def encounter_details_view(spark: SparkSession, source: str | HospitalStar) -> D
     for name, df in (("patients", t.patients), ("doctors", t.doctors),
                      ("services", t.services), (FACT_TABLE, star.fact)):
         wh.write(name, df)
-    wh.create_view(ENCOUNTER_DETAILS_VIEW, ENCOUNTER_DETAILS_VIEW_QUERY.format(db=DATABASE))
+    wh.create_view(ENCOUNTER_DETAILS_VIEW, ENCOUNTER_DETAILS_VIEW_QUERY.format(db=_db(wh)))
     return wh.table(ENCOUNTER_DETAILS_VIEW)
 
 
@@ -253,7 +262,7 @@ def revenue_by_wing_view(spark: SparkSession, source: str | HospitalStar) -> Dat
     star = open_star(spark, source)
     wh = new_warehouse(spark, None, database=None)
     wh.write(FACT_TABLE, star.fact)
-    wh.create_view(REVENUE_BY_WING_VIEW, REVENUE_BY_WING_VIEW_QUERY.format(db=DATABASE))
+    wh.create_view(REVENUE_BY_WING_VIEW, REVENUE_BY_WING_VIEW_QUERY.format(db=_db(wh)))
     return wh.table(REVENUE_BY_WING_VIEW)
 
 
