@@ -27,7 +27,7 @@ from starcube.plans.hospital import (
 from starcube.session import new_run_dir, shared_dir
 from starcube.sources.tables import FACT, FACT_COLUMNS, RawTables
 from starcube.sources.warehouse import (
-    ChangeReport, ConstraintViolation, Warehouse, key_violations, validate)
+    ChangeReport, Warehouse, key_violations, validate)
 
 log = logging.getLogger(__name__)
 
