@@ -426,6 +426,7 @@ def delete_rows(spark: SparkSession, source: str | HospitalStar,
 # Incremental merge of encounter versions
 # ----------------------------------------------------------------------------
 VERSIONS_TABLE = "encounter_versions"
+MONTH = "visit_month"
 
 
 def merge_encounter_versions(wh: Warehouse, batch: DataFrame) -> ChangeReport:
@@ -435,44 +436,71 @@ def merge_encounter_versions(wh: Warehouse, batch: DataFrame) -> ChangeReport:
     seen per visit. A batch version wins only if it is newer than that, so
     late older versions change nothing and merging a batch twice is a no-op.
     A winning billed version inserts or replaces the visit's fact row; a
-    winning open or void version removes it. Both tables are rewritten as
-    new versions, keyed and partitioned on encounter_id.
+    winning open or void version removes it.
+
+    Both tables are partitioned by visit month, which never changes between
+    versions of a visit. Only the months holding winning versions are read
+    and rewritten, each as a new partition folder that the catalog switches
+    to once written; a batch of recent corrections therefore costs a few
+    months, not the whole table.
     """
     spark = wh.spark
-    incoming = latest_versions(batch, "encounter_id", "recorded_at")
-    if wh.exists(VERSIONS_TABLE):
-        seen = wh.table(VERSIONS_TABLE)
-    else:
-        seen = spark.createDataFrame([], "encounter_id BIGINT, recorded_at TIMESTAMP_NTZ, "
-                                         "status STRING")
+    shared_dir(spark)
+    incoming = latest_versions(batch, "encounter_id", "recorded_at").withColumn(
+        MONTH, cal.month_text("date"))
+    batch_months = [r[0] for r in incoming.select(MONTH).distinct().collect()]
+    empty_seen = spark.createDataFrame([], f"encounter_id BIGINT, recorded_at TIMESTAMP_NTZ, "
+                                           f"status STRING, {MONTH} STRING")
+    seen = (wh.table(VERSIONS_TABLE).filter(F.col(MONTH).isin(batch_months))
+            if wh.exists(VERSIONS_TABLE) else empty_seen)
     newer = (incoming.join(seen.select("encounter_id", F.col("recorded_at").alias("_seen_at")),
                            "encounter_id", "left")
                      .filter(F.col("_seen_at").isNull() | (F.col("recorded_at") > F.col("_seen_at")))
                      .drop("_seen_at"))
-    # Cut the lineage once: the winners are read three times below, and must
-    # not be recomputed against tables this merge is about to replace.
-    shared_dir(spark)
+    # Cut the lineage once: the winners are read several times below, and must
+    # not be recomputed against tables this merge is about to switch.
     newer = newer.checkpoint(eager=True)
-    fact = wh.table(FACT_TABLE) if wh.exists(FACT_TABLE) else spark.createDataFrame([], FACT)
-    stored_ids = fact.select("encounter_id")
-    flagged = newer.join(stored_ids.withColumn("_stored", F.lit(True)), "encounter_id", "left")
-    counts = flagged.agg(
-        F.count_if((F.col("status") == "billed") & F.col("_stored").isNull()).alias("ins"),
-        F.count_if((F.col("status") == "billed") & F.col("_stored").isNotNull()).alias("upd"),
-        F.count_if((F.col("status") != "billed") & F.col("_stored").isNotNull()).alias("del"),
-    ).first()
-    new_fact = (fact.join(newer.select("encounter_id"), "encounter_id", "left_anti")
-                    .unionByName(newer.filter(F.col("status") == "billed").select(*FACT_COLUMNS)))
-    new_seen = (seen.join(newer.select("encounter_id"), "encounter_id", "left_anti")
-                    .unionByName(newer.select("encounter_id", "recorded_at", "status")))
-    wh.write(FACT_TABLE, new_fact)
-    wh.write(VERSIONS_TABLE, new_seen)
+    months = [r[0] for r in newer.select(MONTH).distinct().collect()]
+    if not months:
+        return ChangeReport(FACT_TABLE)
+    fact_schema = f"{', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in FACT.fields)}, " \
+                  f"{MONTH} STRING"
+    fact = (wh.table(FACT_TABLE).filter(F.col(MONTH).isin(months))
+            if wh.exists(FACT_TABLE) else spark.createDataFrame([], fact_schema))
+    seen = seen.filter(F.col(MONTH).isin(months))
+    # One pass per touched month: what the winners do to the stored rows, and
+    # how many rows each month keeps (a month left empty is dropped).
+    stored = fact.select("encounter_id", MONTH).withColumn("_stored", F.lit(True))
+    outcome = newer.select("encounter_id", MONTH, "status").join(
+        stored, ["encounter_id", MONTH], "full")
+    billed = F.col("status") == "billed"
+    was = F.col("_stored").isNotNull()
+    per_month = outcome.groupBy(MONTH).agg(
+        F.count_if(billed & ~was).alias("ins"),
+        F.count_if(billed & was).alias("upd"),
+        F.count_if(F.col("status").isNotNull() & ~billed & was).alias("del"),
+        F.count_if(billed | F.col("status").isNull()).alias("left")).collect()
+    counts = {k: sum(r[k] for r in per_month) for k in ("ins", "upd", "del")}
+    kept = [r[MONTH] for r in per_month if r["left"]]
+    winners = newer.select("encounter_id")
+    new_fact = (fact.join(winners, "encounter_id", "left_anti")
+                    .unionByName(newer.filter(F.col("status") == "billed")
+                                      .select(*FACT_COLUMNS, MONTH)))
+    new_seen = (seen.join(winners, "encounter_id", "left_anti")
+                    .unionByName(newer.select("encounter_id", "recorded_at", "status", MONTH)))
+    wh.replace_partitions(FACT_TABLE, new_fact, MONTH, months, written=kept)
+    wh.replace_partitions(VERSIONS_TABLE, new_seen, MONTH, months, written=months)
     report = ChangeReport(FACT_TABLE, inserted=counts["ins"], updated=counts["upd"],
                           deleted=counts["del"])
-    log.info("merged batch: %s", report)
+    log.info("merged batch into %d months: %s", len(months), report)
     return report
 
 
+def merged_fact(wh: Warehouse) -> DataFrame:
+    """The fact kept by :func:`merge_encounter_versions`, with the ten fact columns."""
+    return wh.table(FACT_TABLE).select(*FACT_COLUMNS)
+
+
 def run_sql(spark: SparkSession, source: str | HospitalStar,
             query: str = "SELECT * FROM vw_revenue_by_wing", args: dict | None = None
             ) -> DataFrame:

@@ -131,7 +131,7 @@ def test_merge_is_idempotent_and_ignores_older_versions(spark, star_dir):
     older = enc.filter("status = 'open'")  # an old version arriving late
     late = wh_jobs.merge_encounter_versions(wh, older)
     assert (late.inserted, late.updated, late.deleted) == (0, 0, 0)
-    assert fact_rows(wh.table("fact_encounters")) == fact_rows(star.fact)
+    assert fact_rows(wh_jobs.merged_fact(wh)) == fact_rows(star.fact)
 
 
 def test_merge_applies_void_and_correction(spark, star_dir):
