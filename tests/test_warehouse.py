@@ -164,3 +164,33 @@ def test_run_sql_sees_tables_and_views(spark, star_dir):
     out = wh_jobs.run_sql(spark, star_dir, "SELECT count(*) AS n FROM charge_lines WHERE "
                           "encounter_id = :e", args={"e": 1})
     assert out.first()["n"] == 3
+
+
+def test_clustered_files_are_sorted_by_date(spark, data_root):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    target = tempfile.mkdtemp(prefix="starcube-clu-") + "/fact"
+    wh_jobs.write_clustered(spark, f"{data_root}/sf0.001", target)
+    files = glob.glob(f"{target}/visit_month=*/*.parquet")
+    assert files
+    for path in files:
+        dates = pq.read_table(path, columns=["date"]).column("date").to_pylist()
+        assert dates == sorted(dates)
+        month = path.split("visit_month=")[1][:7]
+        assert all(d.strftime("%Y-%m") == month for d in dates)
+
+
+def test_csv_round_trip_of_odd_tables(spark, data_root):
+    from starcube.sources.tables import PATIENTS
+
+    star = open_star(spark, f"{data_root}/odd")
+    paths = wh_jobs.export_tables(spark, star, tempfile.mkdtemp(prefix="starcube-csv-"))
+    back = wh_jobs.read_csv(spark, paths["dim_patients"], PATIENTS)
+    # Empty text and null both export as an empty field; compare with that folded.
+    def fold(rows):
+        return sorted(tuple(None if v == "" else v for v in r) for r in rows)
+    assert fold(back.collect()) == fold(star.tables.patients.collect())
+    fact = wh_jobs.import_fact_csv(spark, paths["fact_encounters"])
+    assert fold(fact.collect()) == fold(star.fact.select(*FACT_COLUMNS).collect())
