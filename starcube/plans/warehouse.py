@@ -138,6 +138,7 @@ def load_warehouse(spark: SparkSession, star: HospitalStar, target: str | None =
     wh = new_warehouse(spark, target)
     for name, df in loads.items():
         wh.write(name, df)
+    wh.set_defaults(FACT_TABLE, FACT_DEFAULTS)
     audit = orphan_counts(star).collect()
     for row in audit:
         if row["orphan_rows"]:

@@ -194,3 +194,13 @@ def test_csv_round_trip_of_odd_tables(spark, data_root):
     assert fold(back.collect()) == fold(star.tables.patients.collect())
     fact = wh_jobs.import_fact_csv(spark, paths["fact_encounters"])
     assert fold(fact.collect()) == fold(star.fact.select(*FACT_COLUMNS).collect())
+
+
+def test_sql_insert_takes_declared_defaults(spark, star_dir):
+    wh = wh_jobs.load_warehouse(spark, open_star(spark, star_dir),
+                                tempfile.mkdtemp(prefix="starcube-dw-"))
+    spark.sql(f"INSERT INTO {wh.qualified('fact_encounters')} "
+              "(encounter_id, patient_id, doctor_id, date, total_bill_ksh) "
+              "VALUES (100, 1, 1, TIMESTAMP_NTZ '2024-02-01 10:00:00', 2500)")
+    row = wh.table("fact_encounters").filter("encounter_id = 100").first()
+    assert (row["stay_duration_days"], row["is_inpatient"], row["wing"]) == (0, 0, None)
