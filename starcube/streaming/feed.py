@@ -81,8 +81,12 @@ def start_feed(spark: SparkSession, feed_path: str, target: str, checkpoint: str
     ``available_now`` processes everything present and stops; otherwise the
     query runs on ``processing_time`` triggers until stopped.
     """
-    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) != ROCKSDB_PROVIDER:
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    # Per-visit state grows with the feed: keep it in RocksDB on local disk
+    # rather than in executor memory, unless the session chose a store already.
+    key = "spark.sql.streaming.stateStore.providerClass"
+    default = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    if spark.conf.get(key, default) == default:
+        spark.conf.set(key, ROCKSDB_PROVIDER)
     state = current_versions_stream(spark, feed_path, max_files_per_trigger)
     writer = (state.writeStream.outputMode("complete")
                    .option("checkpointLocation", checkpoint)
