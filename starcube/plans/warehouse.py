@@ -516,8 +516,25 @@ def run_sql(spark: SparkSession, source: str | HospitalStar,
     return spark.sql(query, args=args)
 
 
+# strftime(format, timestamp) for ad hoc SQL written with C-style date formats:
+# %Y year, %m month, %d day, %H hour, %M minute, %S second, and %w alone for the
+# weekday number '0' (Sunday) to '6'.
+STRFTIME_FUNCTION = """
+CREATE OR REPLACE TEMPORARY FUNCTION strftime(fmt STRING, ts TIMESTAMP_NTZ)
+RETURNS STRING
+RETURN CASE WHEN fmt = '%w' THEN CAST(dayofweek(ts) - 1 AS STRING)
+            ELSE date_format(ts, replace(replace(replace(replace(replace(replace(
+                 fmt, '%Y', 'yyyy'), '%m', 'MM'), '%d', 'dd'), '%H', 'HH'), '%M', 'mm'),
+                 '%S', 'ss')) END"""
+
+
 def register_views(spark: SparkSession, star: HospitalStar) -> None:
-    """Temporary views: raw tables by name, the fact, and the two warehouse views."""
+    """Temporary views: raw tables by name, the fact, and the two warehouse views.
+
+    Also registers ``strftime`` so date formatting written for other SQL
+    dialects runs unchanged.
+    """
+    spark.sql(STRFTIME_FUNCTION)
     for name, df in star.tables.as_dict().items():
         df.createOrReplaceTempView(name)
     star.fact.createOrReplaceTempView(FACT_TABLE)

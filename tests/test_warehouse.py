@@ -204,3 +204,15 @@ def test_sql_insert_takes_declared_defaults(spark, star_dir):
               "VALUES (100, 1, 1, TIMESTAMP_NTZ '2024-02-01 10:00:00', 2500)")
     row = wh.table("fact_encounters").filter("encounter_id = 100").first()
     assert (row["stay_duration_days"], row["is_inpatient"], row["wing"]) == (0, 0, None)
+
+
+def test_run_sql_accepts_strftime(spark, star_dir):
+    from starcube.plans import reports
+    query = ("SELECT strftime('%Y-%m', date) AS month, sum(total_bill_ksh) AS revenue, "
+             "count(*) AS encounters FROM fact_encounters GROUP BY strftime('%Y-%m', date)")
+    got = sorted(tuple(r) for r in wh_jobs.run_sql(spark, star_dir, query).collect())
+    want = sorted(tuple(r) for r in reports.monthly_trend(spark, star_dir).collect())
+    assert got == want
+    days = wh_jobs.run_sql(spark, star_dir, "SELECT strftime('%w', date) AS d FROM "
+                           "fact_encounters WHERE encounter_id = 1").first()["d"]
+    assert days == "0"
