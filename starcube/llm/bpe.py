@@ -161,6 +161,13 @@ class Encoder:
             ids = self.vocabulary.merge(data) if ids is None else ids
             self.known[word] = np.asarray(ids, np.int32).tobytes()
 
+    def counts(self, words: set[str]) -> dict[str, int]:
+        """Number of tokens of each word."""
+        if len(self.known) > _REMEMBERED:
+            self.known.clear()
+        self.learn(words)
+        return {w: len(self.known[w]) // 4 for w in words}
+
     def words(self, text: str) -> list[str]:
         """The text in words; a special token's string stays whole."""
         if not self.marks(text):

@@ -11,10 +11,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcube.llm import bpe
+from starcube.llm import bpe, language
+from starcube.llm.chat import format_conversations, read_conversations
+from starcube.llm.contamination import find_benchmark_items
 from starcube.llm.lines import remove_repeated_lines
+from starcube.llm.pseudonyms import pseudonymise
 from starcube.llm.repeats import remove_repeats
 from starcube.llm.similar_documents import similar_documents
+from starcube.llm.token_counts import apply_edits, count_tokens
+from starcube.llm.vectors import link_vectors
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -26,6 +31,50 @@ def byte_bpe(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learned from two thirds of the labelled ones."""
+    documents = table(spark, folder, "documents").select("doc_id", "text", "lang")
+    part = F.crc32(F.col("doc_id").cast("string")) % 3
+    found = language.identify(documents.select("doc_id", "text"), language.learn(documents.filter(part != 1)))
+    return found.select("doc_id", F.coalesce(part == 1, F.lit(False)).alias("held_out"), "lang_pred", "score")
+
+
+def formatted_conversations(conversations: DataFrame) -> DataFrame:
+    """Digests of conversations and their loss texts, read back from training text."""
+    windows = format_conversations(conversations)
+    sizes = windows.groupBy("conv_id").agg(F.sum(F.length("text")).cast("long").alias("formatted_chars"))
+    turns = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    loss = F.array_join("loss", "")
+    return read_conversations(windows).select(
+        "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(turns, 256).alias("turns_sha256"),
+        F.length(loss).cast("long").alias("loss_chars"), F.sha2(loss, 256).alias("loss_sha256")).alias("t").join(
+        sizes.alias("s"), F.expr("t.conv_id <=> s.conv_id")).select("t.*", "formatted_chars")
+
+
+def pseudonymised_documents(spark: SparkSession, folder: str, key: str = "starcube") -> DataFrame:
+    """Every document with keyed pseudonyms in place of personal data."""
+    return pseudonymise(table(spark, folder, "documents").select("doc_id", "text"), key)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a benchmark item, also with other values."""
+    return find_benchmark_items(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def linked_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate groups of embeddings within each label."""
+    return link_vectors(table(spark, folder, "embeddings"), 0.93)
+
+
+def edited_token_counts(documents: DataFrame) -> DataFrame:
+    """Token counts of every document before and after its ``edits``."""
+    compiled = bpe.compile_tokenizer(documents, byte_bpe())
+    counted = count_tokens(documents, compiled).withColumn("n_tokens_before", F.col("n_tokens"))
+    return apply_edits(counted, compiled).select(
+        "doc_id", "n_tokens_before", "n_tokens", F.size(F.coalesce("edits", F.array())).cast("long").alias("n_edits"),
+        "n_reencoded")
+
+
 def tokenized_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Token count and digests of every document's token ids and decoded text."""
     documents = table(spark, folder, "documents").select("doc_id", "text")

@@ -4,8 +4,9 @@ Each document is a set of word shingles. All shingles have one global order,
 rarest first, from a fixed-size count sketch over every document. Two sets
 above the threshold share at least two shingles within a short prefix of that
 order, so the index needs few keys per document: each rare shingle alone, and
-pairs of frequent ones, which are far more selective together. Documents that
-meet under a key are verified on their whole sets.
+pairs of frequent ones, which are far more selective together. Of the documents
+that meet under a key, sizes and a small profile of each set rule out most; the
+rest are verified on their whole sets.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from starcube.llm.hashing import Prefixes, lower_ascii, mix, slices, text_bytes,
 
 SKETCH_WIDTH = 1 << 20
 _STRIPE = 4096
+_PROFILE = 64
 
 
 def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -112,6 +114,8 @@ def _signatures(documents: DataFrame, words: int, percent: int) -> DataFrame:
             order = np.lexsort((value, seen, row))
             ranked, seen = value[order], seen[order]
             ids, keys = [], []
+            share = row * _PROFILE + (value >> np.uint64(40)).astype(np.int64) % _PROFILE
+            profile = np.minimum(np.bincount(share, minlength=_PROFILE * part.num_rows), 127).astype(np.int8)
             for at, n in zip(begin, size):
                 members = value[at:at + n]
                 ids.append(_set_id(members))
@@ -124,15 +128,17 @@ def _signatures(documents: DataFrame, words: int, percent: int) -> DataFrame:
                 keys.append(np.concatenate([head[~common], pairs]).astype(np.int64))
             yield pa.record_batch({
                 "doc_id": part["doc_id"], "n_shingles": pa.array(size, pa.int64()),
-                "set_id": pa.array(ids, pa.int64()), "keys": pa.array(keys, pa.list_(pa.int64()))})
+                "set_id": pa.array(ids, pa.int64()), "keys": pa.array(keys, pa.list_(pa.int64())),
+                "profile": pa.FixedSizeListArray.from_arrays(pa.array(profile), _PROFILE).cast(pa.list_(pa.int8()))})
 
     kind = documents.schema["doc_id"].dataType.simpleString()
     return stored(documents.select("doc_id", "text").mapInArrow(
-        sign, f"doc_id {kind}, n_shingles bigint, set_id bigint, keys array<bigint>"), "signatures")
+        sign, f"doc_id {kind}, n_shingles bigint, set_id bigint, keys array<bigint>, profile array<tinyint>"),
+        "signatures")
 
 
 def _whole_sets(documents: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
-    """Shingle sets of the documents that meet another one under some key."""
+    """Shingle sets of one document for each wanted set."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
@@ -144,17 +150,28 @@ def _whole_sets(documents: DataFrame, wanted: DataFrame, words: int) -> DataFram
             # A repeated doc_id may bring another text.
             yield built.filter(pc.equal(built["set_id"], part["set_id"]))
 
-    return stored(documents.select("doc_id", "text").join(wanted, "doc_id").select("set_id", "text").mapInArrow(
-        build, "set_id bigint, shingles array<bigint>"), "shingles")
-
-
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs whose whole sets reach the threshold."""
-    left = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("x"))
-    right = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("y"))
+    return documents.select("doc_id", "text").join(wanted, "doc_id").select("set_id", "text").mapInArrow(
+        build, "set_id bigint, shingles array<bigint>")
+
+
+def _verified(pairs: DataFrame, sets: DataFrame, documents: DataFrame, words: int, percent: int) -> DataFrame:
+    """Pairs ``a, b`` of sets that reach the threshold."""
+    x, y = (sets.select(F.col("set_id").alias(side), F.col("n").alias(f"n_{side}"),
+                        F.col("profile").alias(f"profile_{side}")) for side in "ab")
+    # Shingles are dealt into parts by hash. The parts' sizes differ by no more
+    # in all than the number of shingles that only one of the sets has.
+    differ = F.aggregate(F.zip_with("profile_a", "profile_b", lambda p, q: F.abs(p.cast("int") - q.cast("int"))),
+                         F.lit(0), lambda total, n: total + n)
+    close = stored(pairs.join(x, "a").join(y, "b").filter(
+        (100 + percent) * differ <= (100 - percent) * (F.col("n_a") + F.col("n_b"))).select("a", "b"), "pairs")
+    wanted = stored(close.select(F.col("a").alias("set_id")).union(close.select("b")).distinct().join(
+        sets, "set_id").select("set_id", "doc_id"), "wanted")
+    whole = stored(_whole_sets(documents, wanted, words), "shingles")
+    left = whole.select(F.col("set_id").alias("a"), F.col("shingles").alias("x"))
+    right = whole.select(F.col("set_id").alias("b"), F.col("shingles").alias("y"))
     common = F.size(F.array_intersect("x", "y"))
-    return pairs.join(left, "a").join(right, "b").filter(
-        100 * common >= percent * (F.size("x") + F.size("y") - common)).select("a", "b")
+    return stored(close.join(left, "a").join(right, "b").filter(
+        100 * common >= percent * (F.size("x") + F.size("y") - common)).select("a", "b"), "links")
 
 
 def similar_documents(documents: DataFrame, words: int = 3, percent: int = 90) -> DataFrame:
@@ -176,18 +193,20 @@ def similar_documents(documents: DataFrame, words: int = 3, percent: int = 90) -
     if not 67 <= percent <= 100:
         raise ValueError("percent must lie between 67 and 100")
     signatures = _signatures(documents, words, percent)
-    sets = signatures.filter("set_id IS NOT NULL").groupBy("set_id").agg(
-        F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("n"))
+    sets = stored(signatures.filter("set_id IS NOT NULL").groupBy("set_id").agg(
+        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"),
+        F.first("keys").alias("keys"), F.first("profile").alias("profile")), "sets")
     bucket = Window.partitionBy("key")
     index = stored(
-        signatures.select(F.explode("keys").alias("key"), "set_id", F.col("n_shingles").alias("n")).distinct()
-        .withColumns({"centre": F.min("set_id").over(bucket), "last": F.max("set_id").over(bucket)})
-        .filter("centre != last").drop("last"), "index")
-    wanted = index.select("set_id").distinct().join(sets, "set_id").select("set_id", "doc_id")
-    whole = _whole_sets(documents, wanted, words)
-
-    near = stored(_verified(index.filter("set_id != centre").select(
-        F.col("centre").alias("a"), F.col("set_id").alias("b")).distinct(), whole, percent), "links")
+        sets.select(F.explode("keys").alias("key"), "set_id", "n")
+        .withColumns({"centre": F.min(F.struct("set_id", "n")).over(bucket), "last": F.max("set_id").over(bucket)})
+        .filter("centre.set_id != last").drop("last"), "index")
+
+    def alike(n, m):
+        return 100 * F.least(n, m) >= percent * F.greatest(n, m)
+
+    near = _verified(index.filter((F.col("set_id") != F.col("centre.set_id")) & alike("n", "centre.n")).select(
+        F.col("centre.set_id").alias("a"), F.col("set_id").alias("b")).distinct(), sets, documents, words, percent)
     groups = connected_components(near)
     placed = index.join(groups, index.set_id == groups.node, "left").select(
         "key", "set_id", "n", F.coalesce("component", "set_id").alias("component"))
@@ -196,9 +215,9 @@ def similar_documents(documents: DataFrame, words: int = 3, percent: int = 90) -
         .filter("low != high").drop("low", "high"), "open")
     one, two = open_keys.alias("one"), open_keys.alias("two")
     rest = one.join(two, (F.col("one.key") == F.col("two.key")) & (F.col("one.component") < F.col("two.component"))
-                    & (100 * F.least("one.n", "two.n") >= percent * F.greatest("one.n", "two.n"))).select(
+                    & alike("one.n", "two.n")).select(
         F.col("one.set_id").alias("a"), F.col("two.set_id").alias("b")).distinct()
-    links = near.union(_verified(rest, whole, percent))
+    links = near.union(_verified(rest, sets, documents, words, percent))
 
     groups = connected_components(links)
     member = sets.join(groups, sets.set_id == groups.node, "left").select(
