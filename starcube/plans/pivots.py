@@ -27,8 +27,6 @@ STATUSES = ("Outpatient", "Inpatient")
 PIVOT_AXES = ("wing", "specialty", "region", "payment_method", "quarter", "gender", "month")
 PIVOT_VALUES = ("total_bill_ksh", "encounter_id", "stay_duration_days")
 PIVOT_AGGREGATES = ("sum", "mean", "count")
-# Spark's own ceiling on pivot members discovered from data.
-MAX_PIVOT_MEMBERS = 10000
 
 
 def pivot_wing_payment(spark: SparkSession, source: str | HospitalStar) -> DataFrame:
@@ -114,10 +112,7 @@ def pivot_custom(spark: SparkSession, source: str | HospitalStar, rows: str = "w
     if value not in PIVOT_VALUES or agg not in PIVOT_AGGREGATES:
         raise ValueError(f"value must be one of {PIVOT_VALUES}, agg one of {PIVOT_AGGREGATES}")
     cube = open_star(spark, source).cube
-    found = cube.aggregate([column], [], drop_null_keys=True).orderBy(column).limit(
-        MAX_PIVOT_MEMBERS + 1).collect()
-    if len(found) > MAX_PIVOT_MEMBERS:
-        raise ValueError(f"{column} has more than {MAX_PIVOT_MEMBERS} members")
+    found = cube.aggregate([column], [], drop_null_keys=True).orderBy(column).collect()
     members = [r[column] for r in found]
     names = unique_names([safe_name(m) for m in members], reserved={rows})
     if agg == "sum":

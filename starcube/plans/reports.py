@@ -20,6 +20,9 @@ ENCOUNTERS = rows("encounters")
 AVG_BILL = mean("total_bill_ksh", "avg_bill")
 AVG_STAY = mean("stay_duration_days", "avg_stay")
 
+# Name of the patient record that stands for unidentified emergency arrivals.
+WALK_IN = "UNIDENTIFIED WALK-IN"
+
 
 def _ranked(df: DataFrame, order: list, k: int, rank_col: str = "rank") -> DataFrame:
     """Top k rows by ``order`` with a 1-based rank; the window sees only k rows."""
@@ -252,39 +255,26 @@ def approx_bill_quantiles(spark: SparkSession, source: str | HospitalStar,
 
 
 def readmissions(spark: SparkSession, source: str | HospitalStar, days: int = 30) -> DataFrame:
-    """Per wing: billed visits, and those starting within ``days`` of the previous discharge.
-
-    A visit is a readmission when the same patient's previous visit (by
-    start time, then encounter_id) was discharged at most ``days`` days
-    before it starts; discharge is the start plus the stay in days (0 when
-    unknown). The walk-in placeholder's visits count like any patient's.
-
-    A patient may own a large share of all visits, so no window is keyed
-    on the patient alone over visit rows. Visits are ranked within (patient,
-    visit day); each (patient, day) keeps only its last visit's discharge,
-    and the day rows, bounded by the calendar per patient, carry that to
-    the next visit day with a window per patient.
+    """Per wing: billed visits, and those soon after the same patient left a hospital bed.
+
+    A visit is a readmission when an inpatient stay of the patient ended before
+    it starts, at most ``days`` days earlier; a stay ends its number of days
+    after its start. Visits of the placeholder for unidentified walk-ins count
+    as visits only: they belong to different people.
     """
-    fact = open_star(spark, source).fact
-    visits = fact.select(
-        "encounter_id", "patient_id", "wing", "date", F.to_date("date").alias("_day"),
-        (F.col("date") + F.make_dt_interval(
-            F.coalesce("stay_duration_days", F.lit(0).cast("bigint")))).alias("_discharge"))
-    in_day = Window.partitionBy("patient_id", "_day").orderBy("date", "encounter_id")
-    ranked = visits.withColumn("_prev_in_day", F.lag("_discharge").over(in_day))
-    last_of_day = visits.groupBy("patient_id", "_day").agg(
-        F.max_by("_discharge", F.struct("date", "encounter_id")).alias("_last_discharge"))
-    by_day = Window.partitionBy("patient_id").orderBy("_day")
-    carried = last_of_day.select(
-        "patient_id", "_day", F.lag("_last_discharge").over(by_day).alias("_prev_day"))
-    joined = ranked.join(carried, ["patient_id", "_day"], "left")
-    previous = F.coalesce("_prev_in_day", "_prev_day")
+    star = open_star(spark, source)
+    known = star.tables.patients.filter(F.coalesce(F.col("name") != WALK_IN, F.lit(True))).select("patient_id")
+    visits = star.fact.select("encounter_id", "patient_id", "wing", "date", "stay_duration_days")
+    stays = visits.filter("stay_duration_days > 0").join(known, "patient_id", "left_semi").select(
+        "patient_id", (F.col("date") + F.make_dt_interval("stay_duration_days")).alias("left_at"))
     limit = F.col("date") - F.make_dt_interval(F.lit(days))
-    readmitted = previous.isNotNull() & (previous >= limit)
-    return joined.groupBy("wing").agg(
+    again = visits.join(stays, "patient_id").filter(
+        (F.col("left_at") < F.col("date")) & (F.col("left_at") >= limit)).select("encounter_id").distinct()
+    marked = visits.join(again.withColumn("again", F.lit(True)), "encounter_id", "left")
+    return marked.groupBy("wing").agg(
         F.count(F.lit(1)).alias("visits"),
-        F.count_if(readmitted).alias("readmissions"),
-        (F.lit(100.0) * F.count_if(readmitted) / F.count(F.lit(1))).alias("readmission_pct"))
+        F.count("again").alias("readmissions"),
+        (F.lit(100.0) * F.count("again") / F.count(F.lit(1))).alias("readmission_pct"))
 
 
 # ----------------------------------------------------------------------------
@@ -381,12 +371,12 @@ FROM (SELECT DISTINCT gender FROM c WHERE gender IS NOT NULL) g,
      (SELECT DISTINCT region FROM c WHERE region IS NOT NULL) r"""
 
 READMISSIONS_SQL = f"""WITH {BILLED_FACT_SQL},
-v AS (SELECT wing, date,
-             lag(date + to_days(CAST(coalesce(stay_duration_days, 0) AS INTEGER)))
-               OVER (PARTITION BY patient_id ORDER BY date, encounter_id) AS prev_discharge
+stay AS (SELECT patient_id, date + to_days(CAST(stay_duration_days AS INTEGER)) AS left_at FROM f
+         WHERE stay_duration_days > 0 AND patient_id IN
+               (SELECT patient_id FROM patients WHERE name IS DISTINCT FROM '{WALK_IN}')),
+v AS (SELECT wing, EXISTS (SELECT 1 FROM stay WHERE stay.patient_id = f.patient_id
+                           AND left_at < f.date AND left_at >= f.date - INTERVAL 30 DAY) AS again
       FROM f)
-SELECT wing, count(*) AS visits,
-       count(*) FILTER (WHERE prev_discharge >= date - INTERVAL 30 DAY) AS readmissions,
-       100.0 * count(*) FILTER (WHERE prev_discharge >= date - INTERVAL 30 DAY) / count(*)
-         AS readmission_pct
+SELECT wing, count(*) AS visits, count(*) FILTER (WHERE again) AS readmissions,
+       100.0 * count(*) FILTER (WHERE again) / count(*) AS readmission_pct
 FROM v GROUP BY wing"""

@@ -33,6 +33,8 @@ log = logging.getLogger(__name__)
 
 DATABASE = "hospital_dw"
 FACT_TABLE = "fact_encounters"
+VERSIONS_TABLE = "encounter_versions"
+MONTH = "visit_month"
 # Columns that must hold a value in each warehouse table.
 REQUIRED = {
     "patients": ("patient_id", "name"),
@@ -137,7 +139,9 @@ def load_warehouse(spark: SparkSession, star: HospitalStar, target: str | None =
         validate(df, name, key, REQUIRED[name])
     wh = new_warehouse(spark, target)
     for name, df in loads.items():
-        wh.write(name, df)
+        if name != FACT_TABLE:
+            wh.write(name, df)
+    write_fact(wh, fact, latest_versions(t.encounters, "encounter_id", "recorded_at"))
     wh.set_defaults(FACT_TABLE, FACT_DEFAULTS)
     audit = orphan_counts(star).collect()
     for row in audit:
@@ -151,7 +155,7 @@ def load_warehouse(spark: SparkSession, star: HospitalStar, target: str | None =
 def build_warehouse(spark: SparkSession, source: str | HospitalStar,
                     target: str | None = None) -> DataFrame:
     """Full refresh; returns the fact table as written."""
-    return load_warehouse(spark, open_star(spark, source), target).table(FACT_TABLE)
+    return merged_fact(load_warehouse(spark, open_star(spark, source), target))
 
 
 def check_constraints(spark: SparkSession, source: str | HospitalStar) -> DataFrame:
@@ -333,8 +337,14 @@ def export_csv(spark: SparkSession, source: str | HospitalStar,
 
 
 def import_fact_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read an exported fact CSV with the declared fact schema (no inference)."""
-    return read_csv(spark, path, FACT)
+    """Load an exported fact CSV with the declared fact schema (no inference).
+
+    The typed rows are written once, which converts every field: a malformed
+    one fails the load even if a later query would not read it.
+    """
+    stored = new_run_dir(spark, "import")
+    read_csv(spark, path, FACT).write.parquet(stored)
+    return spark.read.schema(FACT).parquet(stored)
 
 
 def write_clustered(spark: SparkSession, source: str | HospitalStar,
@@ -384,17 +394,47 @@ def stored_fact(spark: SparkSession, star: HospitalStar, target: str | None = No
     Without a database name it gets a catalog database of its own.
     """
     wh = new_warehouse(spark, target, database)
-    wh.replace(FACT_TABLE, star.fact, KEYS[FACT_TABLE])
+    shared_dir(spark)
+    fact = star.fact.checkpoint(eager=True)
+    validate(fact, FACT_TABLE, KEYS[FACT_TABLE])
+    write_fact(wh, fact)
     return wh
 
 
+def write_fact(wh: Warehouse, fact: DataFrame, versions: DataFrame | None = None) -> None:
+    """Store the whole fact by visit month, and the latest version seen of each visit.
+
+    Every job that changes the fact relies on this one layout.
+    """
+    month = cal.month_text("date")
+    wh.write(FACT_TABLE, fact.select(*FACT_COLUMNS, month.alias(MONTH)), MONTH)
+    if versions is None:
+        versions = wh.spark.createDataFrame([], "encounter_id BIGINT, recorded_at TIMESTAMP_NTZ, "
+                                                "status STRING, date TIMESTAMP_NTZ")
+    wh.write(VERSIONS_TABLE, versions.select("encounter_id", "recorded_at", "status", month.alias(MONTH)), MONTH)
+
+
+def settle_inserted_rows(wh: Warehouse) -> None:
+    """Move rows that a SQL insert left without a visit month to the month of their date."""
+    if not wh.exists(FACT_TABLE):
+        return
+    fact, month = wh.table(FACT_TABLE), cal.month_text("date")
+    months = [r[0] for r in fact.filter(F.col(MONTH).isNull()).select(month).distinct().collect()]
+    if months:
+        rows = fact.filter(F.col(MONTH).isNull() | F.col(MONTH).isin(months)).withColumn(MONTH, month)
+        wh.replace_partitions(FACT_TABLE, rows, MONTH, [*months, None], written=months)
+
+
 def insert_encounters(wh: Warehouse, rows: DataFrame) -> ChangeReport:
     """Append new encounters to the fact; omitted stay and flag default to 0."""
+    settle_inserted_rows(wh)
+    rows = rows.withColumn(MONTH, cal.month_text("date"))
     return wh.insert(FACT_TABLE, rows, KEYS[FACT_TABLE], REQUIRED[FACT_TABLE], FACT_DEFAULTS)
 
 
 def fill_inpatient_flag(wh: Warehouse) -> ChangeReport:
     """Set a missing inpatient flag from the stay: 1 when the stay is above 0, else 0."""
+    settle_inserted_rows(wh)
     stay = F.col("stay_duration_days")
     return wh.update(FACT_TABLE,
                      {"is_inpatient": F.when(stay > 0, F.lit(1)).otherwise(F.lit(0))},
@@ -403,6 +443,7 @@ def fill_inpatient_flag(wh: Warehouse) -> ChangeReport:
 
 def purge_before(wh: Warehouse, cutoff: str) -> ChangeReport:
     """Delete visits before a retention cutoff 'yyyy-MM-dd HH:mm:ss'."""
+    settle_inserted_rows(wh)
     return wh.delete(FACT_TABLE, F.col("date") < F.lit(cutoff).cast("timestamp_ntz"))
 
 
@@ -411,7 +452,7 @@ def update_rows(spark: SparkSession, source: str | HospitalStar) -> DataFrame:
     wh = stored_fact(spark, open_star(spark, source))
     report = fill_inpatient_flag(wh)
     log.info("update_rows: %s", report)
-    return wh.table(FACT_TABLE)
+    return merged_fact(wh)
 
 
 def delete_rows(spark: SparkSession, source: str | HospitalStar,
@@ -420,14 +461,12 @@ def delete_rows(spark: SparkSession, source: str | HospitalStar,
     wh = stored_fact(spark, open_star(spark, source))
     report = purge_before(wh, cutoff)
     log.info("delete_rows: %s", report)
-    return wh.table(FACT_TABLE)
+    return merged_fact(wh)
 
 
 # ----------------------------------------------------------------------------
 # Incremental merge of encounter versions
 # ----------------------------------------------------------------------------
-VERSIONS_TABLE = "encounter_versions"
-MONTH = "visit_month"
 
 
 def merge_encounter_versions(wh: Warehouse, batch: DataFrame) -> ChangeReport:
@@ -447,6 +486,7 @@ def merge_encounter_versions(wh: Warehouse, batch: DataFrame) -> ChangeReport:
     """
     spark = wh.spark
     shared_dir(spark)
+    settle_inserted_rows(wh)
     incoming = latest_versions(batch, "encounter_id", "recorded_at").withColumn(
         MONTH, cal.month_text("date"))
     batch_months = [r[0] for r in incoming.select(MONTH).distinct().collect()]
@@ -498,7 +538,7 @@ def merge_encounter_versions(wh: Warehouse, batch: DataFrame) -> ChangeReport:
 
 
 def merged_fact(wh: Warehouse) -> DataFrame:
-    """The fact kept by :func:`merge_encounter_versions`, with the ten fact columns."""
+    """The stored fact with its ten columns, without the partition column."""
     return wh.table(FACT_TABLE).select(*FACT_COLUMNS)
 
 

@@ -22,10 +22,10 @@ PATIENTS = [
 ]
 DOCTORS = [(1, "Dr. A", "Obstetrician"), (2, "Dr. B", "Cardiologist"), (3, "Dr. C", "Cardiologist")]
 SERVICES = [
-    ("S001", "Consultation", "Base consultation", 2500),
-    ("S006", "Treatment", "Medication", 1200),
-    ("S007", "Maternity", "Normal delivery", 55000),
-    ("S012", "Inpatient", "Intensive care bed", 40000),
+    ("S001", "Consultation", "First talk", 3100),
+    ("S006", "Treatment", "Pill box", 870),
+    ("S007", "Maternity", "Birth room", 61300),
+    ("S012", "Inpatient", "Night watch", 28700),
 ]
 
 

@@ -115,10 +115,10 @@ def test_cross_filter_compares_pairs(spark, star_dir):
 
 def test_bill_from_lines(spark, star_dir):
     bills = {r["encounter_id"]: r for r in billing.bill_encounters(spark, star_dir).collect()}
-    assert bills[1]["total_bill_ksh"] == 57500  # the re-sent line counts once
+    assert bills[1]["total_bill_ksh"] == 64400  # the re-sent line counts once
     assert bills[1]["primary_service_id"] == "S007"
     assert (bills[2]["line_count"], bills[2]["primary_service_id"]) == (0, "S001")
-    assert (bills[4]["unpriced_lines"], bills[4]["total_bill_ksh"]) == (1, 2500)
+    assert (bills[4]["unpriced_lines"], bills[4]["total_bill_ksh"]) == (1, 3100)
     assert bills[5]["primary_service_id"] == "S012"
 
 

@@ -216,3 +216,60 @@ def test_run_sql_accepts_strftime(spark, star_dir):
     days = wh_jobs.run_sql(spark, star_dir, "SELECT strftime('%w', date) AS d FROM "
                            "fact_encounters WHERE encounter_id = 1").first()["d"]
     assert days == "0"
+
+
+def test_jobs_share_one_stored_fact(spark, star_dir):
+    """Build, merge, insert, update, purge, reopen and rebuild on one warehouse."""
+    root, star = tempfile.mkdtemp(prefix="starcube-dw-"), open_star(spark, star_dir)
+    wh = wh_jobs.load_warehouse(spark, star, root)
+    stored = lambda w: {r["encounter_id"]: r for r in wh_jobs.merged_fact(w).collect()}
+    built = stored(wh)
+    assert len(built) == 7 and wh_jobs.merge_encounter_versions(wh, star.tables.encounters).inserted == 0
+
+    newer = star.tables.encounters.filter("encounter_id = 3").selectExpr(
+        "* EXCEPT (total_bill_ksh, recorded_at)", "77L AS total_bill_ksh", "recorded_at + INTERVAL 9 DAY AS recorded_at")
+    assert wh_jobs.merge_encounter_versions(wh, newer).updated == 1
+    wh_jobs.insert_encounters(wh, spark.sql(
+        "SELECT 200L AS encounter_id, 1L AS patient_id, 1L AS doctor_id, TIMESTAMP_NTZ'2024-02-01 10:00:00' AS date, 5L AS total_bill_ksh"))
+    spark.sql(f"INSERT INTO {wh.qualified('fact_encounters')} (encounter_id, patient_id, doctor_id, date, total_bill_ksh) "
+              "VALUES (201, 1, 1, TIMESTAMP_NTZ '2024-02-03 10:00:00', 6)")
+    assert stored(wh)[3]["total_bill_ksh"] == 77 and set(stored(wh)) == {*built, 200, 201}
+    wh_jobs.fill_inpatient_flag(wh)
+    old = [i for i, r in built.items() if str(r["date"]) < "2023-04-01"]
+    assert wh_jobs.purge_before(wh, "2023-04-01 00:00:00").deleted == len(old) > 0
+    left = stored(wh)
+    assert set(left) == {*built, 200, 201} - set(old)
+
+    # A catalog that has never seen the warehouse, as in a later session.
+    later = wh_jobs.new_warehouse(spark, root, None)
+    assert stored(later) == left
+    again = wh_jobs.merge_encounter_versions(later, star.tables.encounters.filter("encounter_id = 4").selectExpr(
+        "* EXCEPT (status, recorded_at)", "'void' AS status", "recorded_at + INTERVAL 9 DAY AS recorded_at"))
+    assert again.deleted == 1 and set(stored(later)) == set(left) - {4}
+    assert stored(wh_jobs.load_warehouse(spark, star, root)) == built
+
+
+def test_import_fails_even_if_the_bad_field_is_not_read(spark):
+    folder = tempfile.mkdtemp(prefix="starcube-csv-")
+    columns = ",".join(FACT_COLUMNS)
+    with open(f"{folder}/fact.csv", "w", encoding="utf-8") as out:
+        out.write(f"{columns}\nx{',' * (len(FACT_COLUMNS) - 1)}\n")
+    with pytest.raises(Exception, match="MALFORMED|FAILFAST|malformed"):
+        wh_jobs.import_fact_csv(spark, folder).count()
+
+
+def test_readmissions_follow_an_inpatient_stay(spark):
+    """Made-up visits: a stay, then visits during it, within 30 days and later."""
+    from starcube.plans.reports import readmissions
+    star = open_star(spark, fixtures_star(spark))
+    day = "TIMESTAMP_NTZ'2023-01-01 08:00:00' + make_dt_interval({})"
+    visits = [(1, 1, 0, 2), (2, 1, 1, 0), (3, 1, 32, 0), (4, 1, 33, 0), (5, 2, 0, 0), (6, 2, 3, 0), (7, 9, 0, 2), (8, 9, 5, 0)]
+    fact = spark.sql(" UNION ALL ".join(
+        f"SELECT {i}L AS encounter_id, {p}L AS patient_id, 'W' AS wing, {day.format(d)} AS date, {s}L AS stay_duration_days"
+        for i, p, d, s in visits))
+    got = readmissions(spark, star.with_fact(fact)).first()
+    assert (got["visits"], got["readmissions"]) == (8, 1)
+
+
+def fixtures_star(spark):
+    return write_star(spark, tempfile.mkdtemp(prefix="starcube-star-"))
