@@ -29,7 +29,7 @@ from starcube.session import new_run_dir
 # The split pattern of byte-level BPE vocabularies of this kind.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LEXICON_WORDS = 50_000
-_REMEMBERED = 300_000
+_REMEMBERED = 150_000
 
 
 def _byte_characters() -> dict[str, int]:
@@ -222,7 +222,7 @@ def _ship(spark: SparkSession, name: str, content: bytes) -> None:
     spark.sparkContext.addFile(path.toString())
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def encoder(name: str) -> Encoder:
     """The compiled tokenizer in this worker process."""
     with open(SparkFiles.get(f"{name}.json"), encoding="utf-8") as file:

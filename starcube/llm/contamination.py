@@ -74,11 +74,19 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame, percent: in
         .join(wanted, "window").select("doc_id", "item_id", "window", "slots", "place", (F.col("at") - F.col("place")).alias("shift")),
         "hits")
 
+    def enough(found: DataFrame) -> DataFrame:
+        return found.join(usable, "item_id").filter(100 * F.col("found") >= percent * F.col("n"))
+
+    likely = stored(enough(hits.groupBy("doc_id", "item_id").agg(F.countDistinct("window").alias("found"))).select(
+        "doc_id", "item_id"), "hits")
+    hits = hits.join(likely, ["doc_id", "item_id"], "left_semi")
+
     # The values that fill the placeholders, for windows that have any.
     slotted = hits.filter("slots > 0")
+    texts = documents.join(stored(slotted.select("doc_id").distinct(), "hits"), "doc_id", "left_semi")
     word_at = F.get
     places = slotted.select("doc_id", "item_id", "shift", F.explode(F.sequence("place", F.col("place") + WINDOW - 1)).alias("place")).distinct()
-    filled = (places.join(documents.select("doc_id", _words(F.col("text")).alias("words")), "doc_id")
+    filled = (places.join(texts.select("doc_id", _words(F.col("text")).alias("words")), "doc_id")
               .select("doc_id", "item_id", "shift", "place", word_at("words", F.col("place") + F.col("shift")).alias("new"))
               .join(benchmark.select("item_id", _words(F.col("text")).alias("words")), "item_id")
               .select("doc_id", "item_id", "shift", "new", word_at("words", F.col("place")).alias("old"))
@@ -88,6 +96,6 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame, percent: in
                                                          F.bool_or(F.expr("low != old")).alias("changed")))
     matched = hits.filter("slots = 0").select("doc_id", "item_id", "window", F.lit(False).alias("changed")).union(
         slotted.join(copies.filter("consistent"), ["doc_id", "item_id", "shift"]).select("doc_id", "item_id", "window", "changed"))
-    return (matched.groupBy("doc_id", "item_id").agg(F.countDistinct("window").alias("found"), F.bool_or("changed").alias("changed"))
-            .join(usable, "item_id").filter(100 * F.col("found") >= percent * F.col("n"))
+    return (enough(matched.groupBy("doc_id", "item_id").agg(
+        F.countDistinct("window").alias("found"), F.bool_or("changed").alias("changed")))
             .select("doc_id", "item_id", (F.col("found") / F.col("n")).alias("share"), "changed"))

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 
 _BASE = 0x9E3779B97F4A7C15
 _MASK = 2**64 - 1
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 1_000_000
 
 _powers = {_BASE: np.ones(1, np.uint64)}
 

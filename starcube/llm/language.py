@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ MODEL_WORDS = 20_000
 MODEL_GRAMS = 20_000
 _LONGEST = 5
 _WORD = r"\p{L}[\p{L}\p{M}]*"
-_REMEMBERED = 200_000
+_REMEMBERED = 100_000
 
 
 def _sample(labelled: DataFrame, documents: int) -> DataFrame:
@@ -41,34 +42,32 @@ class Model:
 
     def __init__(self, words: list[tuple[str, str, int]], grams: list[tuple[str, str, int]]):
         self.languages = sorted({lang for lang, *_ in words})
-        self.words = self._logs(words, lambda term: 0)
-        self.grams = self._logs(grams, len)
+        self.words, word_logs = self._logs(words, lambda term: 0, 0)
+        self.grams, gram_logs = self._logs(grams, len, len(self.words))
+        logs = np.concatenate([word_logs, gram_logs])
+        self.logs = logs - logs.mean(axis=1, keepdims=True) if len(logs) else logs
 
-    def _logs(self, rows, kind) -> dict[str, np.ndarray]:
+    def _logs(self, rows, kind, first: int) -> tuple[dict[str, int], np.ndarray]:
         column = {lang: i for i, lang in enumerate(self.languages)}
         counts: dict[str, np.ndarray] = {}
         totals: dict[int, np.ndarray] = {}
         for lang, term, n in rows:
             counts.setdefault(term, np.full(len(column), 0.5))[column[lang]] += n
             totals.setdefault(kind(term), np.ones(len(column)))[column[lang]] += n
-        return {term: np.log(n / totals[kind(term)]) for term, n in counts.items()}
-
-    def word(self, word: str) -> np.ndarray:
-        """Log frequency of a word per language, relative to their mean.
-
-        An unseen word scores by its longest known n-grams.
-        """
-        score = self.words.get(word)
-        if score is None:
-            padded = f" {word} "
-            for n in range(min(_LONGEST, len(padded)), 0, -1):
-                known = [g for i in range(len(padded) - n + 1) if (g := self.grams.get(padded[i:i + n])) is not None]
-                if known:
-                    score = np.mean(known, axis=0)
-                    break
-            else:
-                return np.zeros(len(self.languages))
-        return score - score.mean()
+        logs = [np.log(n / totals[kind(term)]) for term, n in counts.items()]
+        return {term: first + i for i, term in enumerate(counts)}, np.reshape(logs, (len(logs), len(column)))
+
+    def rows(self, word: str) -> tuple[int, ...]:
+        """Rows of ``logs`` whose mean scores a word: its own, or else those of
+        its longest known n-grams; none if no letter is known."""
+        if word in self.words:
+            return (self.words[word],)
+        padded = f" {word} "
+        for n in range(min(_LONGEST, len(padded)), 0, -1):
+            known = [g for i in range(len(padded) - n + 1) if (g := self.grams.get(padded[i:i + n])) is not None]
+            if known:
+                return tuple(known)
+        return ()
 
 
 def learn(documents: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> Model:
@@ -119,9 +118,12 @@ def identify(documents: DataFrame, model: Model) -> DataFrame:
                     continue
                 for word in counts:
                     if word not in known:
-                        known[word] = model.word(word)
+                        known[word] = model.rows(word)
+                rows = [known[w] for w in counts]
+                n = np.fromiter(map(len, rows), int, len(rows))
                 weights = np.fromiter(counts.values(), float, len(counts))
-                mean = weights @ np.array([known[w] for w in counts]) / weights.sum()
+                each = np.repeat(weights / np.maximum(n, 1), n)
+                mean = each @ model.logs[np.fromiter(chain.from_iterable(rows), int, len(each))] / weights.sum()
                 odds = np.exp(5 * (mean - mean.max()))
                 languages.append(model.languages[int(mean.argmax())])
                 scores.append(float(1 / odds.sum()))
