@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -129,10 +130,13 @@ def count_tokens(documents: DataFrame, compiled: str) -> DataFrame:
         for part in slices(batches, "text"):
             pieces = [encode.split(t or "") for t in part["text"].to_pylist()]
             known = encode.counts({w for ws in pieces for w in ws})
-            tokens = [[known[w] for w in ws] for ws in pieces]
-            leaves = pa.StructArray.from_arrays([pa.array([[len(w) for w in ws] for ws in pieces], pa.list_(pa.int32())),
-                                                 pa.array(tokens, pa.list_(pa.int32()))], ["chars", "tokens"])
-            yield part.append_column("n_tokens", pa.array([sum(t) for t in tokens], pa.int64())).append_column("words", leaves)
+            ends = np.cumsum([0, *map(len, pieces)])
+            chars, tokens = (np.fromiter((size(w) for ws in pieces for w in ws), np.int32, ends[-1])
+                             for size in (len, known.__getitem__))
+            totals = np.diff(np.concatenate([[0], np.cumsum(tokens, dtype=np.int64)])[ends])
+            leaves = pa.StructArray.from_arrays([pa.ListArray.from_arrays(
+                ends.astype(np.int32), pa.array(values)) for values in (chars, tokens)], ["chars", "tokens"])
+            yield part.append_column("n_tokens", pa.array(totals, pa.int64())).append_column("words", leaves)
 
     return documents.mapInArrow(run, StructType([*documents.schema, *StructType().add("n_tokens", "long").add("words", _TREE)]))
 
@@ -157,7 +161,7 @@ def apply_edits(counted: DataFrame, compiled: str) -> DataFrame:
         for part in slices(batches, "text"):
             rows = part.select(["text", "n_tokens", "edits"]).to_pylist()
             again = []
-            chars, tokens = {}, {}
+            words, kept = [], 0  # untouched leaves are passed on as they are
             for i, row in enumerate(rows):
                 done = 0
                 if row["edits"]:
@@ -167,12 +171,12 @@ def apply_edits(counted: DataFrame, compiled: str) -> DataFrame:
                         text, n = edit(tree, text, e["start"], e["end"], e["new"] or "", count)
                         done += n
                     row["text"], row["n_tokens"] = text, tree.total
-                    chars[i], tokens[i] = tree.words()
+                    chars, tokens = tree.words()
+                    words += [part["words"].slice(kept, i - kept),
+                              pa.array([{"chars": chars, "tokens": tokens}], part["words"].type)]
+                    kept = i + 1
                 again.append(done)
-            words = part["words"]
-            if chars:
-                words = pa.array([{"chars": chars[i], "tokens": tokens[i]} if i in chars else w
-                                  for i, w in enumerate(words.to_pylist())], words.type)
+            words = pa.concat_arrays([*words, part["words"].slice(kept)])
             for name, column in (("text", pa.array([r["text"] for r in rows], pa.string())),
                                  ("n_tokens", pa.array([r["n_tokens"] for r in rows], pa.int64())), ("words", words)):
                 part = part.set_column(part.schema.get_field_index(name), name, column)
