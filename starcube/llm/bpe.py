@@ -11,6 +11,7 @@ from __future__ import annotations
 import heapq
 import io
 import json
+import re
 import uuid
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -28,8 +29,21 @@ from starcube.session import new_run_dir
 
 # The split pattern of byte-level BPE vocabularies of this kind.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The same split for ASCII text, where plain character classes find it faster.
+_ASCII_SPLIT = (r"""'(?:[stmd]|re|ve|ll)| ?[A-Za-z]+| ?[0-9]+| ?[^\t-\r A-Za-z0-9]+|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+""")
 LEXICON_WORDS = 50_000
+# Above this length a queue finds the next merge faster than a scan of all pairs.
+_SCANNED_BYTES = 100
 _REMEMBERED = 150_000
+_NO_MERGE = (float("inf"),)
+
+
+_find_words, _find_ascii_words = regex.compile(SPLIT).findall, re.compile(_ASCII_SPLIT).findall
+
+
+def split_words(text: str) -> list[str]:
+    """The pieces of a text that are merged on their own."""
+    return _find_ascii_words(text) if text.isascii() else _find_words(text)
 
 
 def _byte_characters() -> dict[str, int]:
@@ -60,6 +74,21 @@ class Vocabulary:
     def merge(self, word: bytes) -> list[int]:
         """Token ids of one word: always the merge of lowest rank, leftmost first."""
         ids: list[int | None] = [self.of_byte[b] for b in word]
+        if len(ids) > _SCANNED_BYTES:
+            return self._merge_long(ids)
+        merge = self.merges.get
+        pairs = [merge(pair, _NO_MERGE) for pair in zip(ids, ids[1:])]
+        while pairs and (best := min(pairs)) is not _NO_MERGE:
+            i = pairs.index(best)
+            ids[i:i + 2] = best[1:]
+            del pairs[i]
+            if i < len(pairs):
+                pairs[i] = merge((ids[i], ids[i + 1]), _NO_MERGE)
+            if i:
+                pairs[i - 1] = merge((ids[i - 1], ids[i]), _NO_MERGE)
+        return ids
+
+    def _merge_long(self, ids: list[int | None]) -> list[int]:
         after, before = list(range(1, len(ids) + 1)), list(range(-1, len(ids) - 1))
         heap = [(*self.merges[pair], i, *pair) for i, pair in enumerate(zip(ids, ids[1:])) if pair in self.merges]
         heapq.heapify(heap)
@@ -148,7 +177,6 @@ class Encoder:
 
     def __init__(self, vocabulary: Vocabulary, lexicon: Lexicon):
         self.vocabulary, self.lexicon = vocabulary, lexicon
-        self.split = regex.compile(SPLIT).findall
         self.marks = regex.compile("|".join(map(regex.escape, sorted(vocabulary.special, key=len, reverse=True)))
                                    or r"(?!)").search
         self.known: dict[str, bytes] = {}
@@ -171,12 +199,12 @@ class Encoder:
     def words(self, text: str) -> list[str]:
         """The text in words; a special token's string stays whole."""
         if not self.marks(text):
-            return self.split(text)
+            return split_words(text)
         out = []
         while found := self.marks(text):
-            out += [*self.split(text[:found.start()]), found[0]]
+            out += [*split_words(text[:found.start()]), found[0]]
             text = text[found.end():]
-        return out + self.split(text)
+        return out + split_words(text)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of each text as 32-bit integers."""
@@ -203,8 +231,7 @@ def compile_tokenizer(documents: DataFrame, tokenizer: str, size: int = LEXICON_
     vocabulary = Vocabulary(content)
     counted = (documents.select(F.explode(F.split("text", " ")).alias("word")).groupBy("word").count()
                .orderBy(F.desc("count"), "word").limit(size))
-    split = regex.compile(SPLIT).findall
-    words = {w for row in counted.collect() for form in (row.word, " " + row.word) for w in split(form)}
+    words = {w for row in counted.collect() for form in (row.word, " " + row.word) for w in split_words(form)}
     lexicon = compile_lexicon({w.encode(): vocabulary.merge(w.encode()) for w in words})
     out = io.BytesIO()
     np.save(out, lexicon)

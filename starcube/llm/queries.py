@@ -66,9 +66,8 @@ def linked_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return link_vectors(table(spark, folder, "embeddings"), 0.93)
 
 
-def edited_token_counts(documents: DataFrame) -> DataFrame:
+def edited_token_counts(documents: DataFrame, compiled: str) -> DataFrame:
     """Token counts of every document before and after its ``edits``."""
-    compiled = bpe.compile_tokenizer(documents, byte_bpe())
     counted = count_tokens(documents, compiled).withColumn("n_tokens_before", F.col("n_tokens"))
     return apply_edits(counted, compiled).select(
         "doc_id", "n_tokens_before", "n_tokens", F.size(F.coalesce("edits", F.array())).cast("long").alias("n_edits"),

@@ -8,14 +8,16 @@ touches and their neighbours, then updates the sums above them.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 
-from starcube.llm.bpe import SPLIT, encoder
+from starcube.llm.bpe import SPLIT, encoder, split_words
 from starcube.llm.hashing import slices
 
 _LEAF = 64
@@ -128,10 +130,10 @@ def count_tokens(documents: DataFrame, compiled: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(compiled)
         for part in slices(batches, "text"):
-            pieces = [encode.split(t or "") for t in part["text"].to_pylist()]
-            known = encode.counts({w for ws in pieces for w in ws})
+            pieces = [split_words(t or "") for t in part["text"].to_pylist()]
+            known = encode.counts(set(chain.from_iterable(pieces)))
             ends = np.cumsum([0, *map(len, pieces)])
-            chars, tokens = (np.fromiter((size(w) for ws in pieces for w in ws), np.int32, ends[-1])
+            chars, tokens = (np.fromiter(map(size, chain.from_iterable(pieces)), np.int32, ends[-1])
                              for size in (len, known.__getitem__))
             totals = np.diff(np.concatenate([[0], np.cumsum(tokens, dtype=np.int64)])[ends])
             leaves = pa.StructArray.from_arrays([pa.ListArray.from_arrays(
@@ -159,27 +161,28 @@ def apply_edits(counted: DataFrame, compiled: str) -> DataFrame:
             return [known[w] for w in words]
 
         for part in slices(batches, "text"):
-            rows = part.select(["text", "n_tokens", "edits"]).to_pylist()
-            again = []
-            words, kept = [], 0  # untouched leaves are passed on as they are
-            for i, row in enumerate(rows):
-                done = 0
-                if row["edits"]:
-                    leaves = part["words"][i].as_py()
-                    tree, text = CountTree(leaves["chars"], leaves["tokens"]), row["text"] or ""
-                    for e in sorted(row["edits"], key=lambda e: -e["start"]):
-                        text, n = edit(tree, text, e["start"], e["end"], e["new"] or "", count)
-                        done += n
-                    row["text"], row["n_tokens"] = text, tree.total
-                    chars, tokens = tree.words()
-                    words += [part["words"].slice(kept, i - kept),
-                              pa.array([{"chars": chars, "tokens": tokens}], part["words"].type)]
-                    kept = i + 1
-                again.append(done)
-            words = pa.concat_arrays([*words, part["words"].slice(kept)])
-            for name, column in (("text", pa.array([r["text"] for r in rows], pa.string())),
-                                 ("n_tokens", pa.array([r["n_tokens"] for r in rows], pa.int64())), ("words", words)):
-                part = part.set_column(part.schema.get_field_index(name), name, column)
-            yield part.append_column("n_reencoded", pa.array(again, pa.int64()))
+            edited = pc.greater(pc.fill_null(pc.list_value_length(part["edits"]), 0), 0)
+            again = np.zeros(part.num_rows, np.int64)
+            texts, totals, words, kept = [], [], [], 0
+            for i in np.flatnonzero(edited.to_numpy(zero_copy_only=False)).tolist():
+                leaves, text = part["words"][i].as_py(), part["text"][i].as_py() or ""
+                tree = CountTree(leaves["chars"], leaves["tokens"])
+                for e in sorted(part["edits"][i].as_py(), key=lambda e: -e["start"]):
+                    text, n = edit(tree, text, e["start"], e["end"], e["new"] or "", count)
+                    again[i] += n
+                texts.append(text)
+                totals.append(tree.total)
+                chars, tokens = tree.words()
+                words += [part["words"].slice(kept, i - kept),
+                          pa.array([{"chars": chars, "tokens": tokens}], part["words"].type)]
+                kept = i + 1
+            if texts:
+                words = pa.concat_arrays([*words, part["words"].slice(kept)])
+                for name, column in (
+                        ("text", pc.replace_with_mask(part["text"], edited, pa.array(texts, part["text"].type))),
+                        ("n_tokens", pc.replace_with_mask(part["n_tokens"], edited, pa.array(totals, pa.int64()))),
+                        ("words", words)):
+                    part = part.set_column(part.schema.get_field_index(name), name, column)
+            yield part.append_column("n_reencoded", pa.array(again))
 
     return counted.mapInArrow(run, StructType([*counted.schema, *StructType().add("n_reencoded", "long")]))
