@@ -71,8 +71,9 @@ def format_conversations(conversations: DataFrame, budget: int = 512, history: i
     first = F.array(F.struct(F.col("system").alias("start"), F.col("system").alias("shown")))
     later = F.when(F.col("n") > F.col("system") + 1, F.sequence(F.col("system") + 1, F.col("n") - 1)).otherwise(
         F.array().cast("array<int>"))
+    # The outer form keeps Spark from filtering on the windows, which computes them anew for each turn.
     windows = pieces.withColumn("windows", F.aggregate(later, first, step)).select(
-        "*", F.posexplode("windows").alias("window", "span"))
+        "*", F.posexplode_outer("windows").alias("window", "span"))
     end = F.coalesce(F.get("windows", F.col("window") + 1)["start"], "n")
     shown = windows.select(
         "conv_id", "window",

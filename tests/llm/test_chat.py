@@ -40,3 +40,12 @@ def test_round_trip_budget_and_mask(spark):
 def test_empty_table(spark):
     empty = spark.createDataFrame([], "conv_id long, turn int, role string, text string")
     assert read_conversations(format_conversations(empty)).count() == 0
+
+
+def test_long_conversation(spark):
+    # Made-up turns.
+    turns = [(1, i, ("user", "assistant")[i % 2], f"turn {i} " + "word " * (i % 90)) for i in range(400)]
+    windows = format_conversations(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"))
+    back = read_conversations(windows).first()
+    assert [tuple(t) for t in back.turns] == [t[2:] for t in turns]
+    assert back.loss == [text for *_, role, text in turns if role == "assistant"]
