@@ -32,3 +32,19 @@ def test_same_as_all_pairs(spark):
     assert [got[i].component_id for i in ids] == [ids[c] for c in component]
     assert all(got[i].n_links == 0 and got[i].kept for i, *_ in odd_rows)
     assert link_vectors(frame.limit(0)).count() == 0
+
+
+def test_dense_group_over_many_partitions(spark):
+    rng = np.random.default_rng(5)
+    centre = rng.normal(size=8)
+    rows = [(i, (centre + rng.normal(size=8) * 0.01).astype(np.float32).tolist(), 1) for i in range(1100)]
+    settings = {"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        got = link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert {(r.n_links, r.component_id) for r in got} == {(len(rows) - 1, 0)} and len(got) == len(rows)
