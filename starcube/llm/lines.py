@@ -4,6 +4,7 @@ Two lines differ by at most one word exactly when they are equal, when one is
 the other with a word deleted, or when both become equal by deleting the word
 at the same place. So lines meet by joining the hashes of these variants.
 Only lines that share half of their words with another one are expanded.
+Scripts without spaces between words are taken character by character.
 """
 
 from __future__ import annotations
@@ -19,7 +20,20 @@ from pyspark.sql.types import StructType
 from starcube.llm.components import stored
 from starcube.llm.hashing import Prefixes, lower_ascii, mix, slices, text_bytes, word_bounds
 
+# Lines below this size are removed as exact copies only. A character of a
+# script without spaces counts as half a word.
 MIN_WORDS = 5
+# First two UTF-8 bytes of such characters: Thai and Lao, Burmese, Khmer,
+# Chinese and Japanese with their compatibility forms and supplements.
+_UNSPACED = [(0xE0B8, 0xE0BB), (0xE180, 0xE182), (0xE19E, 0xE19F), (0xE2BA, 0xE9BF), (0xEFA4, 0xEFAB), (0xEFBC, 0xEFBE),
+             (0xF0A0, 0xF0BF)]
+
+
+def _unspaced(data: np.ndarray) -> np.ndarray:
+    """Positions of the characters that are words of their own."""
+    at = np.flatnonzero(data >= 0xE0)
+    pair = data[at].astype(int) * 256 + data[at + 1]
+    return at[np.any([(pair >= low) & (pair <= high) for low, high in _UNSPACED], axis=0)]
 
 
 class _Lines:
@@ -35,14 +49,16 @@ class _Lines:
         order = np.lexsort((begins, owner))
         begins, self.row = begins[order], owner[order]
         self.number = np.arange(len(self.row)) - np.searchsorted(self.row, self.row)
-        start, end = word_bounds(data, np.unique(begins))
+        single = _unspaced(data)
+        start, end = word_bounds(data, np.concatenate([begins, single, single + np.where(data[single] < 0xF0, 3, 4)]))
         self.hashes = Prefixes(Prefixes(data).part(start, end))
         line = np.searchsorted(begins, start, "right") - 1
         self.words = np.bincount(line, minlength=len(begins))
         self.first = np.cumsum(self.words) - self.words
+        self.long = np.bincount(line, np.where(np.isin(start, single), 0.5, 1), len(begins)) >= MIN_WORDS
 
     def keep(self, chosen: np.ndarray) -> None:
-        for name in ("row", "number", "words", "first"):
+        for name in ("row", "number", "words", "first", "long"):
             setattr(self, name, getattr(self, name)[chosen])
 
 
@@ -53,24 +69,25 @@ def _tagged(values: np.ndarray, *tags) -> np.ndarray:
 
 
 def _line_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hash of each line of enough words, and those of its halves.
+    """Hash of each line that isn't blank, and those of the halves of long ones.
 
     A line of n words takes part as the longer one (n - 1) and as the shorter
     or an equally long one (n) of a pair; each time either half may be shared.
     """
     for part in slices(batches, "text"):
         lines = _Lines(part["text"])
-        lines.keep(lines.words >= MIN_WORDS)
+        lines.keep(lines.words > 0)
         first, n, last = lines.first, lines.words, lines.first + lines.words
         halves = []
         for length in (n, n - 1):
             half = length // 2
             halves += [_tagged(lines.hashes.part(first, first + half), length, 0),
                        _tagged(lines.hashes.part(last - (length - half), last), length, 1)]
+        ends = np.concatenate([[0], 4 * np.cumsum(lines.long)])
         yield pa.record_batch({
             "doc_id": part["doc_id"].take(pa.array(lines.row)), "line": pa.array(lines.number, pa.int32()),
             "content": pa.array(_tagged(lines.hashes.part(first, last), n)),
-            "halves": pa.FixedSizeListArray.from_arrays(pa.array(np.stack(halves, 1).ravel()), 4).cast(pa.list_(pa.int64()))})
+            "halves": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.stack(halves, 1)[lines.long].ravel()))})
 
 
 def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,7 +133,11 @@ def remove_repeated_lines(documents: DataFrame) -> DataFrame:
     One word may be changed, added or missing; case (A-Z) and white space
     don't count. Earlier means in a smaller ``doc_id``, or before in the same
     text, whether or not that line is removed too. Lines of fewer than five
-    words always stay: they are too short to tell a copy from chance.
+    words are removed only if all words are equal: with one changed, they are
+    too short to tell a copy from chance. Blank lines stay.
+
+    In scripts without spaces between words (Chinese, Japanese, Thai, Lao,
+    Khmer, Burmese) each character is a word here, and ten make a long line.
 
     Reads ``doc_id`` and ``text`` and returns all columns, with the remaining
     lines as ``text`` and the count of removed ones as ``n_removed_lines``.

@@ -6,8 +6,11 @@ import re
 from starcube.llm.lines import remove_repeated_lines
 
 
+UNSPACED = "\u0e00-\u0eff\u3000-\u9fff"
+
+
 def words(line):
-    return re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), line))
+    return re.findall(rf"[{UNSPACED}]|[^\x20\x09-\x0D{UNSPACED}]+", re.sub("[A-Z]", lambda m: m[0].lower(), line))
 
 
 def near(a, b):
@@ -17,16 +20,19 @@ def near(a, b):
     return len(long) == len(short) + 1 and any(long[:i] + long[i + 1:] == short for i in range(len(long)))
 
 
+def long(line):
+    return sum(0.5 if re.match(f"[{UNSPACED}]", w) else 1 for w in line) >= 5
+
+
 def expected(rows):
     earlier, out = [], {}
     for doc, text in sorted(rows):
         kept = []
         for line in (text or "").split("\n"):
             w = words(line)
-            if len(w) < 5 or not any(near(w, e) for e in earlier):
+            if not w or not (w in earlier or long(w) and any(near(w, e) for e in earlier if long(e))):
                 kept.append(line)
-            if len(w) >= 5:
-                earlier.append(w)
+            earlier.append(w)
         out[doc] = None if text is None else "\n".join(kept)
     return out
 
@@ -60,6 +66,15 @@ def test_same_as_all_pairs(spark):
     assert {r.doc_id: r.text for r in got.collect()} == expected(rows)
 
 
+def test_short_lines_and_scripts_without_spaces(spark):
+    lines = ["All rights reserved.", "今天天气很好我们去公园玩", "สวัสดีครับยินดีต้อนรับ", "你好", "x中y"]
+    copies = ["all  rights reserved.", "今天天气很好他们去公园玩", "สวัสดีครับยินดีต้อนรับ", "你好", "x中 y"]
+    others = ["All rights waived.", "今天天气不好他们去学校玩", "你们", ""]
+    rows = [(1, "\n".join(lines)), (2, "\n".join(copies + others + [""]))]
+    got = remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in got} == expected(rows) == {1: rows[0][1], 2: "\n".join(others + [""])}
+
+
 def test_shared_ids_and_empty_table(spark):
     schema = "doc_id long, text string"
     got = remove_repeated_lines(spark.createDataFrame(
