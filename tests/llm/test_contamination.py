@@ -18,6 +18,16 @@ def test_copies_and_changed_values(spark):
     items = spark.createDataFrame([(70, ITEM), (71, "too short"), (72, None), (None, ITEM), (73, "1 2 3 4 5 6 7")],
                                   "item_id long, text string")
     got = {(r.doc_id, r.item_id): r for r in find_benchmark_items(docs, items).collect()}
-    assert {(1, 70), (3, 70), (8, 70)} <= set(got) <= {(d, 70) for d in (1, 2, 3, 8, 9)}
+    assert set(got) == {(d, 70) for d in (1, 2, 3, 8, 9)}
     assert got[1, 70].share == 1 and not got[1, 70].changed and got[3, 70].changed
     assert find_benchmark_items(docs, items.limit(0)).count() == find_benchmark_items(docs.limit(0), items).count() == 0
+
+
+def test_names_anywhere_and_short_items(spark):
+    james = "James has some red apples in a bag. James gives half of them to a friend. James eats two more. How many are left?"
+    items = spark.createDataFrame([(1, "What is the capital of France?"), (2, james), (3, "Who wrote Hamlet?")], "item_id long, text string")
+    texts = ["He asked them What is the capital of France? Nobody knew.", james.replace("James", "Maria"), "so WHO wrote hamlet, then",
+             "Who wrote that Hamlet?", james.replace("James", "Maria", 1)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {(r.doc_id, r.item_id, r.changed) for r in find_benchmark_items(docs, items).collect()}
+    assert got == {(0, 1, False), (1, 2, True), (2, 3, False), (4, 2, True)}
