@@ -15,14 +15,19 @@ PATTERNS = {
     "email": r"[\p{L}\p{N}._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
     "secret": r"(?<![\p{L}\p{N}])(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})(?![\p{L}\p{N}])",
     "address": rf"(?<![\d.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\d)",
-    "date": r"(?<![\d/.-])(?:(?:19|20)\d\d-[01]\d-[0-3]\d|[0-3]\d([/.])[01]\d\1(?:19|20)\d\d)(?![/.-]?\d)",
-    "phone": r"(?<![\d])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)|\+\d{8,15}(?!\d)",
-    "number": r"(?<![\d])(?:\d{13,19}|\d{4}([ -])\d{4}\2\d{4}\2\d{4}|\d{3}-\d\d-\d{4})(?!\d)",
+    "date": r"(?<![\d/.-])(?:(?:19|20)\d\d-[01]?\d-[0-3]?\d|[0-3]?\d(?<mark>[/.])[0-3]?\d\k<mark>(?:19|20)\d\d)(?![/.-]?\d)",
+    "number": r"(?<![\d+])(?:\d{13,19}|\d{4}(?<gap>[ -])(?:\d{4}\k<gap>\d{4}\k<gap>\d{4}|\d{6}\k<gap>\d{5})|\d{3}-\d\d-\d{4})(?!\d)",
+    # Ten digits as 3-3-4, or a country code or leading zero and groups of any size.
+    "phone": r"(?<![\d])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"
+             r"|(?:\+|(?<![\d.,/-])00(?=\d{1,3}[ .-]))\d(?:[ ./()-]{0,2}\d){7,14}(?!\d)"
+             r"|(?<![\d.,/+-])\(?0(?:[ ./()-]{0,2}\d){8,11}(?!\d)",
 }
 _ANY = "|".join(PATTERNS.values())
 _ROUNDS = 8
 # Days from 1900-01-01 that dates are permuted among, as a product of two sizes.
 _YEARS, _DAYS = 200, 365
+# Days of a year after the 12th of their month.
+_LATE_DAYS = 221
 
 
 def _digest(key: str, *parts: Column) -> Column:
@@ -85,14 +90,36 @@ def _refill(shape: Column, digits: Column) -> Column:
 
 def _date(key: str, text: Column) -> Column:
     """Another date in the same notation; an impossible date stays."""
+    start = F.lit("1900-01-01").cast("date")
+
     def moved(pattern: str) -> Column:
-        day = F.datediff(F.try_to_date(text, pattern), F.lit("1900-01-01").cast("date"))
+        day = F.datediff(F.try_to_date(text, pattern), start)
         state = _permuted(key, F.floor(day / _DAYS), day % _DAYS, F.lit(_YEARS), F.lit(_DAYS))
         new = _let(state, lambda s: (s["a"] * _DAYS + s["b"]).cast("int"))
-        return F.when(day < _YEARS * _DAYS, F.date_format(F.date_add(F.lit("1900-01-01").cast("date"), new), pattern))
+        return F.when(day < _YEARS * _DAYS, written(F.date_add(start, new), pattern))
+
+    def written(day: Column, pattern: str) -> Column:
+        padded = F.date_format(day, pattern.replace("d", "dd").replace("M", "MM"))
+        return F.when(F.length(text) == 10, padded).otherwise(F.regexp_replace(padded, r"(^|[/.-])0", "$1"))
+
+    def month_first(pattern: str) -> Column:
+        """Days after the 12th change places among themselves, so none reads as day first."""
+        day = F.try_to_date(text, pattern)
+        before = lambda month: F.datediff(F.add_months(start, month), start) - 12 * month
+        number = F.datediff(day, start) - 12 * ((F.year(day) - 1900) * 12 + F.month(day))
+        state = _permuted(key, F.floor(number / _LATE_DAYS), number % _LATE_DAYS, F.lit(_YEARS), F.lit(_LATE_DAYS))
+
+        def date(new: Column) -> Column:
+            near = F.floor(new * 12 / _LATE_DAYS).cast("int")
+            month = F.array_max(F.filter(F.sequence(F.greatest(near - 5, F.lit(0)), near + 2), lambda m: before(m) <= new))
+            return _let(month, lambda m: F.date_add(F.add_months(start, m), (new - before(m) + 12).cast("int")))
+
+        new = _let(_let(state, lambda s: (s["a"] * _LATE_DAYS + s["b"]).cast("int")), date)
+        return F.when((F.dayofmonth(day) > 12) & (number < _YEARS * _LATE_DAYS), written(new, pattern))
 
-    return F.coalesce(F.when(text.contains("-"), moved("yyyy-MM-dd")).when(text.contains("/"), moved("dd/MM/yyyy"))
-                      .otherwise(moved("dd.MM.yyyy")), text)
+    return F.coalesce(F.when(text.contains("-"), moved("yyyy-M-d"))
+                      .when(text.contains("/"), F.coalesce(moved("d/M/yyyy"), month_first("M/d/yyyy")))
+                      .otherwise(F.coalesce(moved("d.M.yyyy"), month_first("M.d.yyyy"))), text)
 
 
 def _address(key: str, text: Column) -> Column:
@@ -113,8 +140,8 @@ def pseudonym(found: Column, key: str) -> Column:
             .when(is_a("secret") & ~found.rlike(r"^\d{1,19}$"), F.when(found == F.upper(found), F.upper(secret)).otherwise(secret))
             .when(is_a("address"), _address(key, found))
             .when(is_a("date"), _date(key, found))
-            .when(is_a("phone"), F.concat(country, _refill(local, _digits(key, only_digits(local)))))
-            .otherwise(_refill(found, _number(key, only_digits(found)))))
+            .when(is_a("number"), _refill(found, _number(key, only_digits(found))))
+            .otherwise(F.concat(country, _refill(local, _digits(key, only_digits(local))))))
 
 
 def pseudonymise(documents: DataFrame, key: str) -> DataFrame:

@@ -42,3 +42,16 @@ def test_other_text_stays(spark):
     got = pseudonymise(spark.createDataFrame([(t,) for t in texts], "text string"), "k").collect()
     assert [r.text for r in got] == texts
     assert pseudonymise(spark.createDataFrame([], "text string"), "k").count() == 0
+
+
+def test_other_notations(spark):
+    values = ["+44 20 7946 0958", "+49 30 901820", "+34 912 345 678", "06 12 34 56 78", "0044 20 7946 0958", "3782 822463 10005",
+              "12/31/1999", "1/5/2020", "2/29/2000"]
+    got = [r.text for r in pseudonymise(spark.createDataFrame([(f"a {v}, b",) for v in values], "text string"), "k").collect()]
+    new = [g[2:-3] for g in got]
+    assert all(a != b for a, b in zip(values, new)) and luhn(new[5]) == luhn(values[5])
+    assert [re.sub(r"\d", "0", v) for v in new[:7]] == [re.sub(r"\d", "0", v) for v in values[:7]]
+    days = spark.sql("SELECT date_format(d, 'MM/dd/yyyy') AS text FROM (SELECT date_add(date'1900-01-01', cast(id AS int)) AS d "
+                     "FROM range(0, 72900, 3)) WHERE day(d) > 12")
+    n, distinct, late = pseudonymise(days, "k").agg(F.count("*"), F.countDistinct("text"), F.min(F.substring("text", 4, 2))).first()
+    assert n == distinct and late == "13"
