@@ -28,7 +28,7 @@ _REMEMBERED = 100_000
 def _sample(labelled: DataFrame, documents: int) -> DataFrame:
     """About ``documents`` texts of each language, chosen by a hash of the text."""
     counts = labelled.groupBy("lang").count().select(F.col("lang").alias("language"), "count")
-    return labelled.join(F.broadcast(counts.orderBy(F.desc("count")).limit(1000)), F.col("lang") == F.col("language")).filter(
+    return labelled.join(F.broadcast(counts), F.col("lang") == F.col("language")).filter(
         F.pmod(F.xxhash64("text"), F.lit(1_000_000)) * F.col("count") < documents * 1_000_000).select("lang", "text")
 
 

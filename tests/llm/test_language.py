@@ -24,3 +24,8 @@ def test_odd_texts(spark):
     assert all(0 <= r.score <= 1 for r in got) and got[5].score == 0.5 and got[0].score > 0.9
     assert identify(docs.limit(0), model).count() == 0
     assert {r.lang_pred for r in identify(docs, learn(docs.limit(0))).collect()} == {"und"}
+
+
+def test_every_label_is_learned(spark):
+    labelled = spark.sql("SELECT concat('l', id) AS lang, translate(id, '0123456789', 'abcdefghij') AS text FROM range(1100)")
+    assert len(learn(labelled).languages) == 1100
