@@ -67,11 +67,6 @@ def month_start(ts: str | Column) -> Column:
     return F.trunc(F.to_date(_c(ts)), "month")
 
 
-def quarter_from_month(month_number: str | Column) -> Column:
-    """Quarter 1 to 4 from a month number or its text."""
-    return ((_c(month_number).cast("int") + 2) / 3).cast("int")
-
-
 def month_period(year_col: str | Column, month_name_col: str | Column) -> Column:
     """Label such as '2023-January'."""
     return F.concat(_c(year_col).cast("string"), F.lit("-"), _c(month_name_col))
@@ -82,16 +77,6 @@ def quarter_period(year_col: str | Column, quarter_col: str | Column) -> Column:
     return F.concat(_c(year_col).cast("string"), F.lit("-Q"), _c(quarter_col).cast("string"))
 
 
-def offset_timestamp(base: str | Column, days: str | Column, hours: str | Column) -> Column:
-    """Timestamp moved forward by whole days and hours."""
-    return _c(base) + F.make_dt_interval(_c(days), _c(hours))
-
-
-def numbered_label(pattern: str, n: str | Column) -> Column:
-    """printf-style label of a number, such as 'Patient_%04d'."""
-    return F.format_string(pattern, _c(n))
-
-
 def quarter_bounds(year_value: int, quarter_value: int) -> tuple[str, str]:
     """Half-open timestamp bounds of one calendar quarter, as literal text."""
     first_month = 3 * (quarter_value - 1) + 1

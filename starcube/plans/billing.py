@@ -135,6 +135,33 @@ def unbilled_backlog(spark: SparkSession, source: str | HospitalStar) -> DataFra
         F.to_date(F.min("date")).alias("oldest_visit_date"))
 
 
+def charge_capture(spark: SparkSession, source: str | HospitalStar) -> DataFrame:
+    """Services delivered but not charged on billed visits, or the other way round.
+
+    Deliveries count up and charged units count down in one frame per visit,
+    so a single shuffle by visit takes the place of joining the two feeds.
+    Entries without a service code are left out.
+    """
+    star = open_star(spark, source)
+    zero = F.lit(0).cast("bigint")
+    delivered = star.tables.service_log.select(
+        "encounter_id", "service_id", F.lit("log").alias("feed"), F.col("log_id").alias("entry"),
+        F.lit(1).cast("bigint").alias("delivered_units"), zero.alias("charged_units"))
+    charged = star.tables.charge_lines.select(
+        "encounter_id", "service_id", F.lit("lines").alias("feed"), F.col("position").cast("bigint").alias("entry"),
+        zero.alias("delivered_units"), F.col("quantity").alias("charged_units"))
+    entries = (delivered.unionByName(charged).filter(F.col("service_id").isNotNull())
+                        .repartition("encounter_id").dropDuplicates(["encounter_id", "feed", "entry"]))
+    units = entries.groupBy("encounter_id", "service_id").agg(
+        F.sum("delivered_units").alias("delivered_units"), F.sum("charged_units").alias("charged_units"))
+    missed = F.col("delivered_units") - F.col("charged_units")
+    differing = units.withColumn("missed_units", missed).filter(F.col("missed_units") != 0)
+    billed = differing.join(star.fact.select("encounter_id"), "encounter_id", "left_semi")
+    return billed.join(star.tables.services.select("service_id", "unit_cost_ksh"), "service_id", "left").select(
+        "encounter_id", "service_id", "delivered_units", "charged_units", "missed_units",
+        (F.col("missed_units") * F.col("unit_cost_ksh")).alias("missed_ksh"))
+
+
 # ----------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect).
 # ----------------------------------------------------------------------------
@@ -193,3 +220,13 @@ c AS (SELECT DISTINCT e.encounter_id, e.date, e.wing, e.status FROM encounters e
 SELECT strftime(date, '%Y-%m') AS month, wing, count(*) AS open_visits,
        CAST(min(date) AS DATE) AS oldest_visit_date
 FROM c WHERE status = 'open' GROUP BY 1, 2"""
+
+CHARGE_CAPTURE_SQL = f"""WITH {BILLED_FACT_SQL},
+d AS (SELECT encounter_id, service_id, count(*) AS n FROM (SELECT DISTINCT * FROM service_log) GROUP BY 1, 2),
+c AS (SELECT encounter_id, service_id, sum(quantity) AS n FROM (SELECT DISTINCT * FROM charge_lines) GROUP BY 1, 2),
+b AS (SELECT encounter_id, service_id, coalesce(d.n, 0) AS delivered_units, coalesce(c.n, 0) AS charged_units
+      FROM d FULL JOIN c USING (encounter_id, service_id))
+SELECT b.*, delivered_units - charged_units AS missed_units,
+       (delivered_units - charged_units) * s.unit_cost_ksh AS missed_ksh
+FROM b LEFT JOIN services s ON b.service_id = s.service_id
+WHERE delivered_units <> charged_units AND b.service_id IS NOT NULL AND b.encounter_id IN (SELECT encounter_id FROM f)"""

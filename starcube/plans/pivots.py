@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcube.operators.cube import safe_name
-from starcube.operators.filters import Members
 from starcube.operators.measures import Measure, mean, rows, total
 from starcube.plans.hospital import (
     BILLED_FACT_SQL, CUBE_SQL, GENDERS, PAYMENT_METHODS, WINGS, HospitalStar, open_star)
@@ -83,17 +82,10 @@ def inpatient_status(is_inpatient="is_inpatient"):
 
 
 def pivot_month_wing_status(spark: SparkSession, source: str | HospitalStar) -> DataFrame:
-    """Revenue by calendar month and (wing, inpatient status) pair.
-
-    Only pairs that occur get a column. Finding them is one small aggregate
-    whose result is bounded by the member lists (at most six pairs).
-    """
+    """Revenue by calendar month and each pair of wing and inpatient status."""
     cube = open_star(spark, source).cube.with_columns(status=inpatient_status())
-    present = (cube.where(Members("wing", WINGS), Members("status", STATUSES))
-                   .aggregate(["wing", "status"], []).collect())
-    seen = {(r["wing"], r["status"]) for r in present}
     cells = [(f"{safe_name(w)}_{safe_name(s)}", (F.col("wing") == w) & (F.col("status") == s))
-             for w in WINGS for s in STATUSES if (w, s) in seen]
+             for w in WINGS for s in STATUSES]
     return cube.pivot_cells(["month"], ["wing", "status"], cells, REVENUE)
 
 
@@ -174,6 +166,12 @@ SELECT CAST(month(date) AS INTEGER) AS month,
   coalesce(sum(total_bill_ksh) FILTER (WHERE wing = 'Emergency Room'), 0) AS emergency_room
 FROM f GROUP BY 1"""
 
+PIVOT_MONTH_WING_STATUS_SQL = f"""WITH {BILLED_FACT_SQL}
+SELECT CAST(month(date) AS INTEGER) AS month,
+  """ + ",\n  ".join(f"""coalesce(sum(total_bill_ksh) FILTER (WHERE wing = '{wing}' AND is_inpatient = {flag}), 0)
+    AS {safe_name(wing)}_{safe_name(status)}""" for wing in WINGS for flag, status in enumerate(STATUSES)) + """
+FROM f GROUP BY 1"""
+
 PIVOT_MONTH_WING_LONG_SQL = f"""WITH {BILLED_FACT_SQL},
 m AS (SELECT DISTINCT CAST(month(date) AS INTEGER) AS month FROM f),
 w AS (SELECT * FROM (VALUES ('General Outpatient'), ('Maternity'), ('Emergency Room')) t(wing))

@@ -25,7 +25,7 @@ from starcube.operators.versions import latest_versions
 from starcube.plans.hospital import (
     BILLED_FACT_SQL, HospitalStar, open_star, open_tables, star_cube)
 from starcube.session import new_run_dir, shared_dir
-from starcube.sources.tables import FACT, FACT_COLUMNS, RawTables
+from starcube.sources.tables import FACT, FACT_COLUMNS
 from starcube.sources.warehouse import (
     ChangeReport, Warehouse, key_violations, validate)
 
@@ -225,11 +225,11 @@ def orphan_audit(spark: SparkSession, source: str | HospitalStar) -> DataFrame:
 
 
 def table_counts(spark: SparkSession, source: str | HospitalStar) -> DataFrame:
-    """Stored row count of every raw table, and the row count of the billed fact."""
+    """Stored row count of the dimensions, the feed and its lines, and of the billed fact."""
     star = open_star(spark, source)
-    t: RawTables = star.tables
-    parts = [df.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count"))
-             for name, df in t.as_dict().items()]
+    tables = star.tables.as_dict()
+    parts = [tables[name].agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count"))
+             for name in ("patients", "doctors", "services", "encounters", "charge_lines")]
     parts.append(star.fact.agg(F.lit(FACT_TABLE).alias("table_name"),
                                F.count(F.lit(1)).alias("row_count")))
     out = parts[0]

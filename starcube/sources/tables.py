@@ -1,8 +1,8 @@
 """Declared schemas of the raw hospital tables and their Parquet loader.
 
 The raw inputs are three dimensions (patients, doctors, services), the
-versioned encounter feed and the itemised charge lines. Reading with a
-declared schema means a changed file fails loudly instead of silently
+versioned encounter feed, the itemised charge lines and the log of delivered
+services. Reading with a declared schema means a changed file fails loudly instead of silently
 re-typing a column, and the scan reads only the columns a query uses.
 """
 
@@ -63,12 +63,21 @@ CHARGE_LINES = T.StructType([
     T.StructField("quantity", T.LongType()),
 ])
 
+# One row per unit of service delivered by a ward or department.
+SERVICE_LOG = T.StructType([
+    T.StructField("log_id", T.LongType()),
+    T.StructField("encounter_id", T.LongType()),
+    T.StructField("service_id", T.StringType()),
+    T.StructField("performed_at", T.TimestampNTZType()),
+])
+
 SCHEMAS: dict[str, T.StructType] = {
     "patients": PATIENTS,
     "doctors": DOCTORS,
     "services": SERVICES,
     "encounters": ENCOUNTERS,
     "charge_lines": CHARGE_LINES,
+    "service_log": SERVICE_LOG,
 }
 
 FACT_COLUMNS = [f.name for f in FACT.fields]
@@ -82,16 +91,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class RawTables:
-    """The five raw tables of one data folder, as lazy DataFrames."""
+    """The raw tables of one data folder, as lazy DataFrames."""
 
     patients: DataFrame
     doctors: DataFrame
     services: DataFrame
     encounters: DataFrame
     charge_lines: DataFrame
+    service_log: DataFrame | None = None
 
     def as_dict(self) -> dict[str, DataFrame]:
-        return {name: getattr(self, name) for name in SCHEMAS}
+        return {name: df for name in SCHEMAS if (df := getattr(self, name)) is not None}
 
 
 def load_tables(spark: SparkSession, data_dir: str) -> RawTables:

@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("patients", "doctors", "services", "encounters", "charge_lines")
+TABLES = ("patients", "doctors", "services", "encounters", "charge_lines", "service_log")
 
 
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -71,10 +71,19 @@ CHARGE_LINES = [
 ]
 
 
+SERVICE_LOG = [
+    (1, 1, "S007", ts("2023-01-01 09:00:00")), (2, 1, "S001", ts("2023-01-02 09:00:00")),
+    (2, 1, "S001", ts("2023-01-02 09:00:00")), (3, 3, "S001", ts("2023-03-31 23:30:00")),
+    (4, 3, "S006", ts("2023-04-01 00:00:00")), (5, 5, None, ts("2023-06-30 23:30:00")),
+    (6, 42, "S012", ts("2023-07-01 08:00:00")), (7, 7, "s006", ts("2023-12-31 23:30:00")),
+]
+
+
 def write_star(spark, folder: str) -> str:
-    """Write the five raw tables as Parquet below ``folder`` and return it."""
+    """Write the raw tables as Parquet below ``folder`` and return it."""
     data = {"patients": PATIENTS, "doctors": DOCTORS, "services": SERVICES,
-            "encounters": encounters(), "charge_lines": CHARGE_LINES}
+            "encounters": encounters(), "charge_lines": CHARGE_LINES,
+            "service_log": SERVICE_LOG}
     for name, rows in data.items():
         spark.createDataFrame(rows, SCHEMAS[name]).coalesce(1).write.mode("overwrite").parquet(
             f"{folder}/{name}.parquet")

@@ -96,8 +96,10 @@ def test_month_wing_status_pivot_against_brute_force(spark, data_root):
         if wing and status:
             key = (r["date"].month, f"{wing}_{status}")
             cells[key] = cells.get(key, 0) + (r["total_bill_ksh"] or 0)
-    present = {name for _, name in cells}
-    assert set(got.columns) == {"month"} | present
+    # Pairs that never occur have a column too.
+    assert set(got.columns) == {"month"} | {
+        f"{wing}_{status}" for wing in ("general_outpatient", "maternity", "emergency_room")
+        for status in ("outpatient", "inpatient")}
     rows = {r["month"]: r for r in got.collect()}
     assert set(rows) == months
     for (month, name), value in cells.items():
