@@ -14,7 +14,8 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,10 +25,9 @@ from starcube.operators.cube import Cube
 from starcube.operators.versions import latest_versions
 from starcube.plans.hospital import (
     BILLED_FACT_SQL, HospitalStar, open_star, open_tables, star_cube)
-from starcube.session import new_run_dir, shared_dir
-from starcube.sources.tables import FACT, FACT_COLUMNS
-from starcube.sources.warehouse import (
-    ChangeReport, Warehouse, key_violations, validate)
+from starcube.session import new_run_dir
+from starcube.sources.tables import ENCOUNTERS, FACT, FACT_COLUMNS, RawTables
+from starcube.sources.warehouse import ChangeReport, Warehouse, validate, violation_counts
 
 log = logging.getLogger(__name__)
 
@@ -95,14 +95,10 @@ SELECT wing, count(*) AS encounter_count, sum(total_bill_ksh) AS total_revenue,
 FROM {db}.fact_encounters GROUP BY wing"""
 
 
-def _db(wh: Warehouse) -> str:
-    return f"`{wh.database}`"
-
-
 def define_views(wh: Warehouse) -> None:
     """Create or replace the detail and wing summary views over the warehouse tables."""
-    wh.create_view(ENCOUNTER_DETAILS_VIEW, ENCOUNTER_DETAILS_VIEW_QUERY.format(db=_db(wh)))
-    wh.create_view(REVENUE_BY_WING_VIEW, REVENUE_BY_WING_VIEW_QUERY.format(db=_db(wh)))
+    wh.create_view(ENCOUNTER_DETAILS_VIEW, ENCOUNTER_DETAILS_VIEW_QUERY)
+    wh.create_view(REVENUE_BY_WING_VIEW, REVENUE_BY_WING_VIEW_QUERY)
 
 
 def new_warehouse(spark: SparkSession, target: str | None,
@@ -118,38 +114,44 @@ def new_warehouse(spark: SparkSession, target: str | None,
     return Warehouse(spark, root, database)
 
 
-def load_warehouse(spark: SparkSession, star: HospitalStar, target: str | None = None
+def load_warehouse(spark: SparkSession, star: HospitalStar, target: str | None = None,
+                   database: str | None = DATABASE, required: Mapping[str, Sequence[str]] = REQUIRED
                    ) -> Warehouse:
     """Full refresh of the warehouse from a star of raw tables.
 
     Every table is validated before the first write, so a bad input leaves
-    an existing warehouse as it was.
+    an existing warehouse as it was. The fact's validation reads only the
+    columns it tests; its rows are written once, and audited as stored.
+    ``required`` names the columns per table that must hold a value.
     """
     t = star.tables
-    # The fact is validated, written and audited: compute it once and cut
-    # its lineage in the shared checkpoint folder instead of re-running the
-    # version shuffle three times.
-    shared_dir(spark)
-    fact = star.fact.checkpoint(eager=True)
-    star = star.with_fact(fact)
-    loads = {"patients": t.patients, "doctors": t.doctors, "services": t.services,
-             FACT_TABLE: fact}
-    for name, df in loads.items():
-        key = KEYS[name] if name != FACT_TABLE else ()
-        validate(df, name, key, REQUIRED[name])
-    wh = new_warehouse(spark, target)
-    for name, df in loads.items():
-        if name != FACT_TABLE:
-            wh.write(name, df)
-    write_fact(wh, fact, latest_versions(t.encounters, "encounter_id", "recorded_at"))
-    wh.set_defaults(FACT_TABLE, FACT_DEFAULTS)
-    audit = orphan_counts(star).collect()
-    for row in audit:
+    dimensions = {"patients": t.patients, "doctors": t.doctors, "services": t.services}
+    for name, df in dimensions.items():
+        validate(df, name, KEYS[name], required.get(name, ()))
+    validate(star.fact, FACT_TABLE, (), required.get(FACT_TABLE, ()))  # one row per visit by construction
+    wh = new_warehouse(spark, target, database)
+    for name, df in dimensions.items():
+        wh.write(name, df)
+    write_fact(wh, star.fact, latest_versions(t.encounters, "encounter_id", "recorded_at"))
+    warn_of_orphans(foreign_key_orphans(stored_star(wh)))
+    define_views(wh)
+    return wh
+
+
+def warn_of_orphans(audit: DataFrame) -> None:
+    for row in audit.collect():
         if row["orphan_rows"]:
             log.warning("%d rows (%d keys) of %s have no match", row["orphan_rows"],
                         row["orphan_keys"], row["foreign_key"])
-    define_views(wh)
-    return wh
+
+
+def stored_star(wh: Warehouse) -> HospitalStar:
+    """The star over the stored dimensions and fact, for any report on the cube.
+
+    The encounter feed and its lines are no warehouse tables; reports that
+    need them read the raw folder.
+    """
+    return HospitalStar(RawTables(*[wh.table(n) for n in ("patients", "doctors", "services")]), merged_fact(wh))
 
 
 def build_warehouse(spark: SparkSession, source: str | HospitalStar,
@@ -158,70 +160,71 @@ def build_warehouse(spark: SparkSession, source: str | HospitalStar,
     return merged_fact(load_warehouse(spark, open_star(spark, source), target))
 
 
-def check_constraints(spark: SparkSession, source: str | HospitalStar) -> DataFrame:
-    """Key and not-null violations per table and rule, zero counts included."""
-    t = open_tables(spark, source)
-    spark_rows = []
-
-    def dup(table: str, df: DataFrame, key: Sequence[str]) -> DataFrame:
-        return key_violations(df, key).select(
-            F.lit(table).alias("table_name"), F.lit("duplicate_key").alias("rule"),
-            F.lit(",".join(key)).alias("column_name"), "violations")
-
-    def nulls(table: str, df: DataFrame, columns: Sequence[str]) -> list[DataFrame]:
-        counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns])
-        return [counts.select(F.lit(table).alias("table_name"), F.lit("not_null").alias("rule"),
-                              F.lit(c).alias("column_name"), F.col(c).alias("violations"))
-                for c in columns]
-
-    spark_rows.append(dup("patients", t.patients, ["patient_id"]))
-    spark_rows.extend(nulls("patients", t.patients, ["name"]))
-    spark_rows.append(dup("doctors", t.doctors, ["doctor_id"]))
-    spark_rows.extend(nulls("doctors", t.doctors, ["doctor_name"]))
-    spark_rows.append(dup("services", t.services, ["service_id"]))
-    spark_rows.extend(nulls("services", t.services, ["service_name"]))
-    spark_rows.append(dup("encounters", t.encounters, ["encounter_id", "recorded_at"]))
-    spark_rows.extend(nulls("encounters", t.encounters, ["patient_id", "doctor_id", "date"]))
-    spark_rows.append(dup("charge_lines", t.charge_lines, ["encounter_id", "position"]))
-    out = spark_rows[0]
-    for df in spark_rows[1:]:
-        out = out.unionByName(df)
-    return out
+# Rules that a load checks: key columns and columns that must hold a value, per raw table.
+RAW_RULES = {
+    "patients": (("patient_id",), ("name",)),
+    "doctors": (("doctor_id",), ("doctor_name",)),
+    "services": (("service_id",), ("service_name",)),
+    "encounters": (("encounter_id", "recorded_at"), ("patient_id", "doctor_id", "date")),
+    "charge_lines": (("encounter_id", "position"), ()),
+}
 
 
-def orphan_counts(star: HospitalStar) -> DataFrame:
-    """Rows and distinct keys per foreign key with no referenced row; nulls are not orphans.
+def check_constraints(spark: SparkSession, source: str | HospitalStar) -> DataFrame:
+    """Key and not-null violations per table and rule, zero counts included.
 
-    Each test counts rows per foreign-key value, then keeps the values with
-    no match by a left anti join (broadcast or shuffled, as Spark chooses).
+    Each table is read once: nulls are counted per key on the way to finding
+    repeated keys.
+    """
+    tables = open_tables(spark, source).as_dict()
+    reports = []
+    for table, (key, required) in RAW_RULES.items():
+        counts = violation_counts(tables[table], key, required)
+        rules = [("duplicate_key", ",".join(key), "repeated_keys"), *[("not_null", c, c) for c in required]]
+        reports.append(counts.select(F.explode(F.array(*[
+            F.struct(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"),
+                     F.lit(columns).alias("column_name"), F.col(count).alias("violations"))
+            for rule, columns, count in rules])).alias("r")).select("r.*"))
+    return reduce(DataFrame.unionByName, reports)
+
+
+def orphans(rows: DataFrame, references: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
+    """Rows and distinct keys per foreign key with no referenced row; nulls are no orphans.
+
+    ``references`` maps each foreign key column of ``rows`` to the referenced
+    table and its key. The rows are read once, whatever the number of keys,
+    and counted per key value before the join: a key held by a large share of
+    the rows cannot skew it. A key is tagged with its column and compared as text.
     """
+    def tagged(column: str, value: str):
+        return F.struct(F.lit(column).alias("foreign_key"), F.col(value).cast("string").alias("key"))
+
+    used = (rows.select(F.explode(F.array(*[tagged(c, c) for c in references])).alias("k")).select("k.*")
+                .groupBy("foreign_key", "key").agg(F.count(F.lit(1)).alias("_rows")))
+    known = reduce(DataFrame.unionByName, [
+        table.select(tagged(column, key).alias("k")).select("k.*") for column, (table, key) in references.items()])
+    missing = used.filter(F.col("key").isNotNull()).join(known, ["foreign_key", "key"], "left_anti")
+    counted = missing.groupBy().agg(*[
+        F.struct(F.coalesce(F.sum(F.when(F.col("foreign_key") == c, F.col("_rows"))), F.lit(0).cast("bigint")).alias("orphan_rows"),
+                 F.count_if(F.col("foreign_key") == c).alias("orphan_keys")).alias(c) for c in references])
+    return counted.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("foreign_key"), F.col(c)["orphan_rows"].alias("orphan_rows"),
+                 F.col(c)["orphan_keys"].alias("orphan_keys")) for c in references])).alias("r")).select("r.*")
+
+
+def foreign_key_orphans(star: HospitalStar) -> DataFrame:
+    """Fact rows whose patient, doctor or primary service is unknown."""
     t = star.tables
-    fact = star.fact
-
-    def orphans(name: str, rows: DataFrame, fk: str, ref: DataFrame, key: str) -> DataFrame:
-        # Count rows per key value first: the anti join then sees each value
-        # once, so a key held by a large share of the rows cannot skew it.
-        per_key = (rows.select(F.col(fk).alias("_k")).filter(F.col("_k").isNotNull())
-                       .groupBy("_k").agg(F.count(F.lit(1)).alias("_n")))
-        missing = per_key.join(ref.select(F.col(key).alias("_k")), "_k", "left_anti")
-        return missing.agg(F.lit(name).alias("foreign_key"),
-                           F.coalesce(F.sum("_n"), F.lit(0).cast("bigint")).alias("orphan_rows"),
-                           F.count(F.lit(1)).alias("orphan_keys"))
-
-    parts = [orphans("patient_id", fact, "patient_id", t.patients, "patient_id"),
-             orphans("doctor_id", fact, "doctor_id", t.doctors, "doctor_id"),
-             orphans("primary_service_id", fact, "primary_service_id", t.services, "service_id"),
-             orphans("charge_lines.encounter_id", t.charge_lines, "encounter_id",
-                     t.encounters.select("encounter_id"), "encounter_id")]
-    out = parts[0]
-    for df in parts[1:]:
-        out = out.unionByName(df)
-    return out
+    return orphans(star.fact, {"patient_id": (t.patients, "patient_id"), "doctor_id": (t.doctors, "doctor_id"),
+                               "primary_service_id": (t.services, "service_id")})
 
 
 def orphan_audit(spark: SparkSession, source: str | HospitalStar) -> DataFrame:
     """Fact rows and charge lines whose foreign key matches nothing."""
-    return orphan_counts(open_star(spark, source))
+    star = open_star(spark, source)
+    lines = orphans(star.tables.charge_lines, {"encounter_id": (star.tables.encounters, "encounter_id")})
+    return foreign_key_orphans(star).unionByName(
+        lines.withColumn("foreign_key", F.lit("charge_lines.encounter_id")))
 
 
 def table_counts(spark: SparkSession, source: str | HospitalStar) -> DataFrame:
@@ -247,28 +250,15 @@ def warehouse_totals(spark: SparkSession, source: str | HospitalStar) -> DataFra
 
 
 def encounter_details_view(spark: SparkSession, source: str | HospitalStar) -> DataFrame:
-    """The detail view, defined in the warehouse as vw_encounter_details and read back.
-
-    The tables are written as they are, without the load validation, so
-    the view can also be inspected over data a full refresh would reject.
-    """
-    star = open_star(spark, source)
-    wh = new_warehouse(spark, None, database=None)
-    t = star.tables
-    for name, df in (("patients", t.patients), ("doctors", t.doctors),
-                     ("services", t.services), (FACT_TABLE, star.fact)):
-        wh.write(name, df)
-    wh.create_view(ENCOUNTER_DETAILS_VIEW, ENCOUNTER_DETAILS_VIEW_QUERY.format(db=_db(wh)))
-    return wh.table(ENCOUNTER_DETAILS_VIEW)
+    """The detail view, defined as vw_encounter_details for the session; nothing is stored."""
+    register_views(spark, open_star(spark, source))
+    return spark.table(ENCOUNTER_DETAILS_VIEW)
 
 
 def revenue_by_wing_view(spark: SparkSession, source: str | HospitalStar) -> DataFrame:
-    """The wing summary view, defined in the warehouse as vw_revenue_by_wing and read back."""
-    star = open_star(spark, source)
-    wh = new_warehouse(spark, None, database=None)
-    wh.write(FACT_TABLE, star.fact)
-    wh.create_view(REVENUE_BY_WING_VIEW, REVENUE_BY_WING_VIEW_QUERY.format(db=_db(wh)))
-    return wh.table(REVENUE_BY_WING_VIEW)
+    """The wing summary view, defined as vw_revenue_by_wing for the session; nothing is stored."""
+    register_views(spark, open_star(spark, source))
+    return spark.table(REVENUE_BY_WING_VIEW)
 
 
 CUBE_COLUMNS = FACT_COLUMNS + [
@@ -389,15 +379,12 @@ def scan_fact_range(spark: SparkSession, source: str | HospitalStar,
 # ----------------------------------------------------------------------------
 def stored_fact(spark: SparkSession, star: HospitalStar, target: str | None = None,
                 database: str | None = None) -> Warehouse:
-    """A warehouse holding just the billed fact table (validated).
+    """A warehouse holding just the billed fact table.
 
     Without a database name it gets a catalog database of its own.
     """
     wh = new_warehouse(spark, target, database)
-    shared_dir(spark)
-    fact = star.fact.checkpoint(eager=True)
-    validate(fact, FACT_TABLE, KEYS[FACT_TABLE])
-    write_fact(wh, fact)
+    write_fact(wh, star.fact)
     return wh
 
 
@@ -407,22 +394,30 @@ def write_fact(wh: Warehouse, fact: DataFrame, versions: DataFrame | None = None
     Every job that changes the fact relies on this one layout.
     """
     month = cal.month_text("date")
-    wh.write(FACT_TABLE, fact.select(*FACT_COLUMNS, month.alias(MONTH)), MONTH)
+    wh.write(FACT_TABLE, fact.select(*FACT_COLUMNS, month.alias(MONTH)), MONTH, FACT_DEFAULTS)
     if versions is None:
-        versions = wh.spark.createDataFrame([], "encounter_id BIGINT, recorded_at TIMESTAMP_NTZ, "
-                                                "status STRING, date TIMESTAMP_NTZ")
+        if not wh.exists(VERSIONS_TABLE):
+            return  # the first merge makes it
+        versions = wh.spark.createDataFrame([], ENCOUNTERS)
     wh.write(VERSIONS_TABLE, versions.select("encounter_id", "recorded_at", "status", month.alias(MONTH)), MONTH)
 
 
 def settle_inserted_rows(wh: Warehouse) -> None:
-    """Move rows that a SQL insert left without a visit month to the month of their date."""
+    """Move rows that a SQL insert left without a visit month to the month of their date.
+
+    A move that was cut short is completed by the next one: rows that have
+    reached their month are not added again.
+    """
     if not wh.exists(FACT_TABLE):
         return
-    fact, month = wh.table(FACT_TABLE), cal.month_text("date")
-    months = [r[0] for r in fact.filter(F.col(MONTH).isNull()).select(month).distinct().collect()]
-    if months:
-        rows = fact.filter(F.col(MONTH).isNull() | F.col(MONTH).isin(months)).withColumn(MONTH, month)
-        wh.replace_partitions(FACT_TABLE, rows, MONTH, [*months, None], written=months)
+    fact = wh.table(FACT_TABLE)
+    if None not in wh.partitions(FACT_TABLE):
+        return
+    loose = fact.filter(F.col(MONTH).isNull()).withColumn(MONTH, cal.month_text("date"))
+    settled = fact.filter(F.col(MONTH).isNotNull()).select("encounter_id", MONTH)
+    moved = loose.join(settled, ["encounter_id", MONTH], "left_anti")
+    wh.append(FACT_TABLE, moved)
+    wh.replace_partitions(FACT_TABLE, fact.filter("false"), [None], written=())
 
 
 def insert_encounters(wh: Warehouse, rows: DataFrame) -> ChangeReport:
@@ -480,20 +475,18 @@ def merge_encounter_versions(wh: Warehouse, batch: DataFrame) -> ChangeReport:
 
     Both tables are partitioned by visit month, which never changes between
     versions of a visit. Only the months holding winning versions are read
-    and rewritten, each as a new partition folder that the catalog switches
-    to once written; a batch of recent corrections therefore costs a few
-    months, not the whole table.
+    and rewritten; a batch of recent corrections therefore costs a few
+    months, not the whole table. The versions are noted after the fact, so a
+    merge that was cut short is completed by running it again.
     """
-    spark = wh.spark
-    shared_dir(spark)
+    if not wh.exists(VERSIONS_TABLE):
+        fact = merged_fact(wh) if wh.exists(FACT_TABLE) else wh.spark.createDataFrame([], FACT)
+        write_fact(wh, fact, wh.spark.createDataFrame([], ENCOUNTERS))
     settle_inserted_rows(wh)
     incoming = latest_versions(batch, "encounter_id", "recorded_at").withColumn(
         MONTH, cal.month_text("date"))
     batch_months = [r[0] for r in incoming.select(MONTH).distinct().collect()]
-    empty_seen = spark.createDataFrame([], f"encounter_id BIGINT, recorded_at TIMESTAMP_NTZ, "
-                                           f"status STRING, {MONTH} STRING")
-    seen = (wh.table(VERSIONS_TABLE).filter(F.col(MONTH).isin(batch_months))
-            if wh.exists(VERSIONS_TABLE) else empty_seen)
+    seen = wh.table(VERSIONS_TABLE).filter(F.col(MONTH).isin(batch_months))
     newer = (incoming.join(seen.select("encounter_id", F.col("recorded_at").alias("_seen_at")),
                            "encounter_id", "left")
                      .filter(F.col("_seen_at").isNull() | (F.col("recorded_at") > F.col("_seen_at")))
@@ -504,10 +497,7 @@ def merge_encounter_versions(wh: Warehouse, batch: DataFrame) -> ChangeReport:
     months = [r[0] for r in newer.select(MONTH).distinct().collect()]
     if not months:
         return ChangeReport(FACT_TABLE)
-    fact_schema = f"{', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in FACT.fields)}, " \
-                  f"{MONTH} STRING"
-    fact = (wh.table(FACT_TABLE).filter(F.col(MONTH).isin(months))
-            if wh.exists(FACT_TABLE) else spark.createDataFrame([], fact_schema))
+    fact = wh.table(FACT_TABLE).filter(F.col(MONTH).isin(months))
     seen = seen.filter(F.col(MONTH).isin(months))
     # One pass per touched month: what the winners do to the stored rows, and
     # how many rows each month keeps (a month left empty is dropped).
@@ -529,8 +519,8 @@ def merge_encounter_versions(wh: Warehouse, batch: DataFrame) -> ChangeReport:
                                       .select(*FACT_COLUMNS, MONTH)))
     new_seen = (seen.join(winners, "encounter_id", "left_anti")
                     .unionByName(newer.select("encounter_id", "recorded_at", "status", MONTH)))
-    wh.replace_partitions(FACT_TABLE, new_fact, MONTH, months, written=kept)
-    wh.replace_partitions(VERSIONS_TABLE, new_seen, MONTH, months, written=months)
+    wh.replace_partitions(FACT_TABLE, new_fact, months, written=kept)
+    wh.replace_partitions(VERSIONS_TABLE, new_seen, months, written=months)
     report = ChangeReport(FACT_TABLE, inserted=counts["ins"], updated=counts["upd"],
                           deleted=counts["del"])
     log.info("merged batch into %d months: %s", len(months), report)

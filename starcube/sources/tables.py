@@ -96,8 +96,8 @@ class RawTables:
     patients: DataFrame
     doctors: DataFrame
     services: DataFrame
-    encounters: DataFrame
-    charge_lines: DataFrame
+    encounters: DataFrame | None = None
+    charge_lines: DataFrame | None = None
     service_log: DataFrame | None = None
 
     def as_dict(self) -> dict[str, DataFrame]:

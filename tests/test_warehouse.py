@@ -150,12 +150,42 @@ def test_merge_applies_void_and_correction(spark, star_dir):
     assert row["total_bill_ksh"] == 2600
 
 
-def test_warehouse_rejects_partial_switch(spark):
+def test_failed_write_leaves_the_table_as_it_was(spark):
     wh = Warehouse(spark, tempfile.mkdtemp(prefix="starcube-wh-"), "scratch_db")
-    wh.write("t", spark.range(3))
-    first = wh.location("t")
-    wh.write("t", spark.range(5))
-    assert wh.location("t") != first and wh.table("t").count() == 5
+    for column in (None, "part"):
+        rows = spark.range(5).selectExpr("id", "'a' AS part")
+        wh.write("t", rows.filter("id < 3"), column)
+        wh.write("t", rows, column)
+        with pytest.raises(Exception, match="made to fail"):
+            wh.write("t", rows.selectExpr("id + if(id = 4, raise_error('made to fail'), 0L) AS id", "part"), column)
+        assert wh.table("t").count() == 5
+        wh.write("t", wh.table("t").filter("id > 3"), column)  # reads what it replaces
+        assert wh.table("t").count() == 1
+
+
+def test_sessions_change_one_warehouse_in_turn(spark, star_dir):
+    """Sessions A, B and A again correct, insert and purge in the same month."""
+    root, star = tempfile.mkdtemp(prefix="starcube-dw-"), open_star(spark, star_dir)
+    a = wh_jobs.load_warehouse(spark, star, root, None)
+    b = wh_jobs.new_warehouse(spark.newSession(), root, None)
+    fix = open_star(b.spark, star_dir).tables.encounters.filter("encounter_id = 4").selectExpr(
+        "* EXCEPT (total_bill_ksh, recorded_at)", "77L AS total_bill_ksh", "recorded_at + INTERVAL 9 DAY AS recorded_at")
+    assert wh_jobs.merge_encounter_versions(b, fix).updated == 1
+    b.spark.sql(f"INSERT INTO {b.qualified('fact_encounters')} (encounter_id, patient_id, doctor_id, date, total_bill_ksh) "
+                "VALUES (300, 1, 1, TIMESTAMP_NTZ '2024-01-20 10:00:00', 6)")
+    b.create_view("vw_large", "SELECT encounter_id FROM {db}.fact_encounters WHERE total_bill_ksh > 70000")
+    visit = "SELECT {}L AS encounter_id, 1L AS patient_id, 1L AS doctor_id, TIMESTAMP_NTZ'2024-01-21 10:00:00' AS date, 5L AS total_bill_ksh"
+    # The handle that A still holds, and the folder opened again, both see B's changes.
+    wh_jobs.insert_encounters(a, spark.sql(visit.format(301)))
+    again = wh_jobs.new_warehouse(spark, root, None)
+    wh_jobs.insert_encounters(again, spark.sql(visit.format(302)))
+    for wh in (a, b, again):
+        bills = {r["encounter_id"]: r["total_bill_ksh"] for r in wh_jobs.merged_fact(wh).collect()}
+        assert len(bills) == 10 and (bills[4], bills[300], bills[301], bills[302]) == (77, 6, 5, 5)
+    assert [r[0] for r in again.table("vw_large").collect()] == [1]
+    assert again.table("vw_revenue_by_wing").count() > 0
+    again.spark.sql(f"INSERT INTO {again.qualified('fact_encounters')} (encounter_id) VALUES (400)")
+    assert again.table("fact_encounters").filter("encounter_id = 400").first()["stay_duration_days"] == 0
 
 
 def test_run_sql_sees_tables_and_views(spark, star_dir):
