@@ -336,6 +336,25 @@ class Cube:
             *[m.name for m in measures])
         return grouped.unionByName(total)
 
+    def all_levels(self, keys: Sequence[str], measures: Sequence[Measure],
+                   level_col: str = "level") -> DataFrame:
+        """Every subset of ``keys`` in one result, for counts and sums.
+
+        A level is named by its keys joined by '+', or 'total' without any;
+        the total is present even over an empty cube. The fact is grouped
+        once, by all keys. The members bound that result, and all other
+        levels are added up from it.
+        """
+        finest = self.aggregate(keys, measures)
+        sums = [F.coalesce(F.sum(m.name), F.lit(0).cast("bigint")).alias(m.name) for m in measures]
+        used = [F.when(F.grouping(k) == 0, F.lit(k)) for k in keys]
+        levels = finest.cube(*keys).agg(F.concat_ws("+", *used).alias(level_col), *sums)
+        names = [m.name for m in measures]
+        total = finest.agg(*sums).select(
+            F.lit("total").alias(level_col),
+            *[F.lit(None).cast(finest.schema[k].dataType).alias(k) for k in keys], *names)
+        return levels.filter(F.col(level_col) != "").select(level_col, *keys, *names).unionByName(total)
+
     def with_columns(self, **columns: Column) -> Cube:
         """A cube with more columns derived from fact columns."""
         return replace(self, derived={**self.derived, **columns})

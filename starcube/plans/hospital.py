@@ -44,6 +44,9 @@ def calendar_columns() -> dict:
 WINGS = ("General Outpatient", "Maternity", "Emergency Room")
 PAYMENT_METHODS = ("Insurance", "Personal Cash", "Mobile Money")
 GENDERS = ("Male", "Female", "Non-Binary")
+REGIONS = ("Nairobi", "Kiambu", "Machakos", "Kajiado", "Nakuru")
+RESIDENCE_TYPES = ("Urban", "Rural")
+INSURERS = ("NHIF", "Private_A", "Private_B", "Self_Pay")
 SPECIALTIES = ("General Practitioner", "Cardiologist", "Neurologist", "Orthopedic Surgeon",
                "Oncologist", "Obstetrician", "Pediatrician")
 SERVICE_CATEGORIES = ("Consultation", "Diagnostics", "Treatment", "Maternity", "Inpatient",
@@ -115,7 +118,7 @@ class HospitalStar:
 
 
 def open_star(spark: SparkSession, source: str | HospitalStar) -> HospitalStar:
-    """Accept a data folder of raw tables or a star built earlier."""
+    """Accept a data folder of raw tables or a star built earlier, such as one over a warehouse."""
     if isinstance(source, HospitalStar):
         return source
     return HospitalStar.from_tables(load_tables(spark, source))
