@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from starcube.llm import bpe, language
 from starcube.llm.chat import format_conversations, read_conversations
+from starcube.llm.collocations import mine_phrases
 from starcube.llm.contamination import find_benchmark_items
 from starcube.llm.lines import remove_repeated_lines
 from starcube.llm.pseudonyms import pseudonymise
@@ -104,3 +105,8 @@ def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFr
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles."""
     return similar_documents(table(spark, folder, "documents"), words=3, percent=90)
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest collocations of each language."""
+    return mine_phrases(table(spark, folder, "documents"))
