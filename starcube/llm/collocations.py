@@ -12,6 +12,7 @@ let more rare phrases through to the last count; the result stays the same.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from hashlib import blake2b
 
@@ -25,7 +26,7 @@ from starcube.llm.components import stored
 from starcube.llm.hashing import Prefixes, lower_ascii, slices, text_bytes
 
 TABLE_BITS = 1 << 26
-SLICE = 8_000_000
+HELD = 1_000_000  # fingerprints that a task gathers before it adds them up
 SALTS = 64
 
 # Bytes between words: spaces part words, punctuation and line ends part pieces as well.
@@ -94,9 +95,26 @@ def _bit_table(prints: DataFrame) -> np.ndarray:
     return table
 
 
-def _counted(prints: np.ndarray) -> tuple[pa.Array, pa.Array]:
-    values, counts = np.unique(prints, return_counts=True)
-    return pa.array(values.view(np.int64)), pa.array(counts)
+def _counted(parts: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """Add up fingerprints of many parts, so that fewer rows are shuffled."""
+
+    def added(prints: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        values, place = np.unique(np.concatenate(prints), return_inverse=True)
+        return values, np.bincount(place, np.concatenate(counts)).astype(np.int64)
+
+    prints, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    for part in parts:
+        values, n = np.unique(part, return_counts=True)
+        prints.append(values)
+        counts.append(n)
+        if sum(map(len, prints)) > HELD:
+            values, n = added(prints, counts)
+            prints, counts = [values], [n]
+            if len(values) > HELD // 2:
+                yield pa.record_batch({"h": pa.array(values.view(np.int64)), "c": pa.array(n)})
+                prints, counts = [values[:0]], [n[:0]]
+    values, n = added(prints, counts)
+    yield pa.record_batch({"h": pa.array(values.view(np.int64)), "c": pa.array(n)})
 
 
 def _phrases(words: Words, one: np.ndarray, two: np.ndarray, longest: int) -> Iterator[pa.RecordBatch]:
@@ -142,25 +160,31 @@ def count_phrases(documents: DataFrame, min_count: int = 100, longest: int = 5)
     context = documents.sparkSession.sparkContext
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text", SLICE):
-            words = Words(part)
-            values, counts = _counted(words.word_prints())
-            totals = np.bincount(words.lang, minlength=len(words.langs))
-            yield pa.record_batch({
-                "lang": pa.concat_arrays([pa.nulls(len(values), pa.string()), pa.array(words.langs, pa.string())]),
-                "h": pa.concat_arrays([values, pa.nulls(len(totals), pa.int64())]),
-                "c": pa.concat_arrays([counts, pa.array(totals)])})
+        totals: Counter[str] = Counter()
+
+        def prints() -> Iterator[np.ndarray]:
+            for part in slices(batches, "text"):
+                words = Words(part)
+                totals.update(dict(zip(words.langs, np.bincount(words.lang, minlength=len(words.langs)).tolist())))
+                yield words.word_prints()
+
+        for counted in _counted(prints()):
+            yield pa.record_batch({"lang": pa.nulls(counted.num_rows, pa.string()), "h": counted["h"], "c": counted["c"]})
+        yield pa.record_batch({"lang": pa.array(list(totals), pa.string()), "h": pa.nulls(len(totals), pa.int64()),
+                               "c": pa.array(list(totals.values()), pa.int64())})
 
     def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text", SLICE):
-            words = Words(part)
-            known = np.append(_passes(one.value, words.word_prints()), False)
-            at, prints = words.pairs()
-            values, counts = _counted(prints[known[at] & known[at + 1]])
-            yield pa.record_batch({"h": values, "c": counts})
+        def prints() -> Iterator[np.ndarray]:
+            for part in slices(batches, "text"):
+                words = Words(part)
+                known = np.append(_passes(one.value, words.word_prints()), False)
+                at, pairs = words.pairs()
+                yield pairs[known[at] & known[at + 1]]
+
+        yield from _counted(prints())
 
     def spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text", SLICE):
+        for part in slices(batches, "text"):
             yield from _phrases(Words(part), one.value, two.value, longest)
 
     frequent = F.sum("c") >= min_count
