@@ -16,6 +16,7 @@ from starcube.llm.chat import format_conversations, read_conversations
 from starcube.llm.collocations import mine_phrases
 from starcube.llm.contamination import find_benchmark_items
 from starcube.llm.lines import remove_repeated_lines
+from starcube.llm.prefix_trie import build_trie, end_digests
 from starcube.llm.pseudonyms import pseudonymise
 from starcube.llm.repeats import remove_repeats
 from starcube.llm.similar_documents import similar_documents
@@ -110,3 +111,10 @@ def document_groups(spark: SparkSession, folder: str) -> DataFrame:
 def collocations(spark: SparkSession, folder: str) -> DataFrame:
     """The 2,000 strongest collocations of each language."""
     return mine_phrases(table(spark, folder, "documents"))
+
+
+def shared_openings(conversations: DataFrame) -> DataFrame:
+    """All nodes of the conversations' prefix trie, with a digest of the ids that end there."""
+    trie = build_trie(conversations)
+    return trie.nodes.join(end_digests(trie), ["conv_id", "depth"], "left").withColumn(
+        "ends_sha256", F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)))
