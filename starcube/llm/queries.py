@@ -19,6 +19,7 @@ from starcube.llm.lines import remove_repeated_lines
 from starcube.llm.prefix_trie import build_trie, end_digests
 from starcube.llm.pseudonyms import pseudonymise
 from starcube.llm.repeats import remove_repeats
+from starcube.llm.secrets import find_secrets, learn_detector
 from starcube.llm.similar_documents import similar_documents
 from starcube.llm.token_counts import apply_edits, count_tokens
 from starcube.llm.vectors import link_vectors
@@ -118,3 +119,20 @@ def shared_openings(conversations: DataFrame) -> DataFrame:
     trie = build_trie(conversations)
     return trie.nodes.join(end_digests(trie), ["conv_id", "depth"], "left").withColumn(
         "ends_sha256", F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document: counts by pattern, and all spans as text."""
+    documents = table(spark, folder, "documents").select("doc_id", "text")
+    found = find_secrets(documents, learn_detector(documents))
+
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str):
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id", count("assign"), count("access"), count("hex"),
+        F.sha2(listed(F.filter("secrets", lambda s: s["kind"] != "learned")), 256).alias("base_sha256"),
+        listed("secrets").alias("spans"))
