@@ -1,116 +1,69 @@
-"""Keep the billed fact and daily revenue current from the encounter feed as a stream.
+"""Keep the stored warehouse current from the encounter feed as a stream.
 
 The feed is read with Structured Streaming, in any split into micro-batches.
-A streaming aggregation keeps, per visit, the version with the latest
-``recorded_at`` seen so far (``max_by``); its state lives in the checkpoint,
-so a version older than the kept one changes nothing however late it
-arrives, and a restart resumes exactly where the last committed batch left
-off.
+Each one is merged into the stored fact, which keeps the latest version seen
+of every visit: an older version changes nothing however late it arrives, and
+only the visit months that a batch touches are rewritten. The state lies in the
+warehouse, so the stream itself carries none.
 
-Each micro-batch sees the complete current state (complete output mode) and
-writes the derived table as a new version folder named by the batch id. A
-batch that is re-run after a failure rewrites the same folder with the same
-rows, so nothing is lost or applied twice. A small commit record is written
-after each complete version; readers take the newest committed version.
+A restart resumes at the first batch that was not committed. If that batch had
+been merged before the stop, merging it again changes nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starcube.sources.tables import ENCOUNTERS, FACT_COLUMNS
+from starcube.functions import calendar as cal
+from starcube.plans.warehouse import FACT_TABLE, MONTH, merge_encounter_versions, new_warehouse
+from starcube.sources.tables import ENCOUNTERS
+from starcube.sources.warehouse import Warehouse
 
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+DAILY_TABLE = "daily_revenue"
 
 
-def current_versions_stream(spark: SparkSession, feed_path: str,
-                            max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming DataFrame of the latest version per encounter_id seen so far."""
-    reader = spark.readStream.schema(ENCOUNTERS)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    feed = reader.parquet(feed_path)
-    columns = [c for c in ENCOUNTERS.fieldNames()]
-    latest = feed.groupBy("encounter_id").agg(
-        F.max_by(F.struct(*columns), F.col("recorded_at")).alias("v"))
-    return latest.select("v.*")
-
-
-def billed_rows(state: DataFrame) -> DataFrame:
-    """The fact rows of a current-state snapshot: billed visits, ten fact columns."""
-    return state.filter(F.col("status") == "billed").select(*FACT_COLUMNS)
-
-
-def daily_revenue(fact: DataFrame) -> DataFrame:
-    """Revenue and encounters per visit day and wing."""
-    return fact.groupBy(F.to_date("date").alias("visit_date"), "wing").agg(
+def refresh_daily_revenue(wh: Warehouse, months: Sequence[str]) -> None:
+    """Revenue and encounters per visit day and wing, computed anew for some months."""
+    fact = wh.table(FACT_TABLE).filter(F.col(MONTH).isin(list(months)))
+    daily = fact.groupBy(cal.calendar_date("date").alias("visit_date"), "wing", MONTH).agg(
         F.coalesce(F.sum("total_bill_ksh"), F.lit(0).cast("bigint")).alias("revenue"),
         F.count(F.lit(1)).alias("encounters"))
+    if wh.exists(DAILY_TABLE):
+        wh.replace_partitions(DAILY_TABLE, daily, months)
+    else:
+        wh.write(DAILY_TABLE, daily, MONTH)
 
 
-def version_path(target: str, batch_id: int) -> str:
-    return f"{target.rstrip('/')}/v{batch_id:012d}"
-
-
-def commit_path(target: str, batch_id: int) -> str:
-    return f"{target.rstrip('/')}/commits/v{batch_id:012d}"
+def start_feed(spark: SparkSession, feed_path: str, wh: Warehouse, checkpoint: str, daily: bool = False,
+               max_files_per_trigger: int | None = None, processing_time: str | None = None) -> StreamingQuery:
+    """Start a stream that merges the feed into a warehouse, and keeps ``daily_revenue`` if asked.
 
-
-def _versioned_writer(target: str, derive: Callable[[DataFrame], DataFrame]):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        path = version_path(target, batch_id)
-        derive(batch).write.mode("overwrite").parquet(path)
-        # The commit record follows the complete version; a re-run batch
-        # rewrites both.
-        marker = batch.sparkSession.createDataFrame([(batch_id, path)],
-                                                    "batch_id BIGINT, path STRING")
-        marker.coalesce(1).write.mode("overwrite").parquet(commit_path(target, batch_id))
-    return write
-
-
-def start_feed(spark: SparkSession, feed_path: str, target: str, checkpoint: str,
-               derive: Callable[[DataFrame], DataFrame] = billed_rows,
-               max_files_per_trigger: int | None = None, available_now: bool = True,
-               processing_time: str | None = None) -> StreamingQuery:
-    """Start a stream that keeps ``derive(current state)`` written below ``target``.
-
-    ``available_now`` processes everything present and stops; otherwise the
-    query runs on ``processing_time`` triggers until stopped.
+    Without ``processing_time`` the query processes everything present and
+    stops; otherwise it runs on such triggers until stopped.
     """
-    # Per-visit state grows with the feed: keep it in RocksDB on local disk
-    # rather than in executor memory, unless the session chose a store already.
-    key = "spark.sql.streaming.stateStore.providerClass"
-    default = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
-    if spark.conf.get(key, default) == default:
-        spark.conf.set(key, ROCKSDB_PROVIDER)
-    state = current_versions_stream(spark, feed_path, max_files_per_trigger)
-    writer = (state.writeStream.outputMode("complete")
-                   .option("checkpointLocation", checkpoint)
-                   .foreachBatch(_versioned_writer(target, derive)))
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    elif processing_time:
-        writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+    def merge(batch: DataFrame, _: int) -> None:
+        merge_encounter_versions(wh, batch)
+        if daily:
+            # All months of the batch, also those that a merge before a stop has changed already.
+            months = [r[0] for r in batch.select(cal.month_text("date")).distinct().collect()]
+            if months:
+                refresh_daily_revenue(wh, months)
 
-
-def read_latest(spark: SparkSession, target: str) -> DataFrame:
-    """The newest version written by a feed below ``target`` whose commit record exists."""
-    commits = spark.read.parquet(f"{target.rstrip('/')}/commits/*")
-    newest = commits.orderBy(F.desc("batch_id")).select("path").first()
-    if newest is None:
-        raise FileNotFoundError(f"no committed version below {target}")
-    return spark.read.parquet(newest["path"])
+    reader = spark.readStream.schema(ENCOUNTERS)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    writer = reader.parquet(feed_path).writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
+    when = {"processingTime": processing_time} if processing_time else {"availableNow": True}
+    return writer.trigger(**when).start()
 
 
-def run_feed(spark: SparkSession, feed_path: str, target: str, checkpoint: str,
-             derive: Callable[[DataFrame], DataFrame] = billed_rows,
-             max_files_per_trigger: int | None = None) -> DataFrame:
-    """Process everything in the feed now (resuming from the checkpoint), return the table."""
-    query = start_feed(spark, feed_path, target, checkpoint, derive, max_files_per_trigger)
-    query.awaitTermination()
-    return read_latest(spark, target)
+def run_feed(spark: SparkSession, feed_path: str, target: str, checkpoint: str, daily: bool = False,
+             max_files_per_trigger: int | None = None) -> Warehouse:
+    """Process everything in the feed now, resuming from the checkpoint; return the warehouse."""
+    wh = new_warehouse(spark, target, database=None)
+    start_feed(spark, feed_path, wh, checkpoint, daily, max_files_per_trigger).awaitTermination()
+    return wh

@@ -2,6 +2,7 @@
 
 import math
 import tempfile
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,8 +11,9 @@ from compare import duckdb_over, rows_of_duckdb
 from fixtures import write_star
 from starcube.plans import pivots, reports
 from starcube.plans.hospital import open_star
+from starcube.plans.warehouse import merged_fact
 from starcube.sources.tables import FACT_COLUMNS
-from starcube.streaming.feed import billed_rows, daily_revenue, run_feed
+from starcube.streaming.feed import run_feed
 
 
 @pytest.fixture(scope="module")
@@ -26,11 +28,11 @@ def test_stream_survives_restart_and_late_versions(spark, star_dir):
     enc = star.tables.encounters
     # Newest versions first, so older ones arrive late after the restart.
     enc.filter("status <> 'open'").coalesce(1).write.mode("append").parquet(feed)
-    first = run_feed(spark, feed, target, ckpt, billed_rows, max_files_per_trigger=1)
+    first = merged_fact(run_feed(spark, feed, target, ckpt, max_files_per_trigger=1))
     expected = sorted(tuple(r) for r in star.fact.select(*FACT_COLUMNS).collect())
     assert sorted(tuple(r) for r in first.collect()) == expected
     enc.filter("status = 'open'").coalesce(1).write.mode("append").parquet(feed)
-    second = run_feed(spark, feed, target, ckpt, billed_rows, max_files_per_trigger=1)
+    second = merged_fact(run_feed(spark, feed, target, ckpt, max_files_per_trigger=1))
     assert sorted(tuple(r) for r in second.collect()) == expected
 
 
@@ -38,10 +40,20 @@ def test_stream_daily_revenue_matches_batch(spark, star_dir):
     run = tempfile.mkdtemp(prefix="starcube-feed-")
     enc = open_star(spark, star_dir).tables.encounters
     enc.repartition(3).write.mode("append").parquet(f"{run}/feed")
-    got = run_feed(spark, f"{run}/feed", f"{run}/t", f"{run}/c",
-                   lambda s: daily_revenue(billed_rows(s)), max_files_per_trigger=1)
-    assert got.agg(F.sum("revenue")).first()[0] == 128701
-    assert got.count() == 7
+    got = run_feed(spark, f"{run}/feed", f"{run}/t", f"{run}/c", daily=True, max_files_per_trigger=1)
+    assert got.table("daily_revenue").agg(F.sum("revenue")).first()[0] == 128701
+    assert got.table("daily_revenue").count() == 7
+
+    def files():
+        return {p.parent.name: {q.name for q in p.parent.iterdir()} for p in Path(run, "t").glob("*/visit_month=*/*.parquet")}
+
+    # A correction of one visit rewrites its month and no other.
+    before = files()
+    enc.filter("encounter_id = 4").selectExpr("* EXCEPT (total_bill_ksh, recorded_at)", "1L AS total_bill_ksh",
+        "recorded_at + INTERVAL 9 DAY AS recorded_at").write.mode("append").parquet(f"{run}/feed")
+    got = run_feed(spark, f"{run}/feed", f"{run}/t", f"{run}/c", daily=True)
+    assert got.table("daily_revenue").agg(F.sum("revenue")).first()[0] == 128701 - 2501 + 1
+    assert {month for month, names in files().items() if names != before[month]} == {"visit_month=2024-01"}
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
