@@ -485,7 +485,7 @@ def merge_encounter_versions(wh: Warehouse, batch: DataFrame) -> ChangeReport:
     settle_inserted_rows(wh)
     incoming = latest_versions(batch, "encounter_id", "recorded_at").withColumn(
         MONTH, cal.month_text("date"))
-    batch_months = [r[0] for r in incoming.select(MONTH).distinct().collect()]
+    batch_months = [r[0] for r in batch.select(cal.month_text("date")).distinct().collect()]
     seen = wh.table(VERSIONS_TABLE).filter(F.col(MONTH).isin(batch_months))
     newer = (incoming.join(seen.select("encounter_id", F.col("recorded_at").alias("_seen_at")),
                            "encounter_id", "left")
@@ -494,11 +494,7 @@ def merge_encounter_versions(wh: Warehouse, batch: DataFrame) -> ChangeReport:
     # Cut the lineage once: the winners are read several times below, and must
     # not be recomputed against tables this merge is about to switch.
     newer = newer.checkpoint(eager=True)
-    months = [r[0] for r in newer.select(MONTH).distinct().collect()]
-    if not months:
-        return ChangeReport(FACT_TABLE)
-    fact = wh.table(FACT_TABLE).filter(F.col(MONTH).isin(months))
-    seen = seen.filter(F.col(MONTH).isin(months))
+    fact = wh.table(FACT_TABLE).filter(F.col(MONTH).isin(batch_months))
     # One pass per touched month: what the winners do to the stored rows, and
     # how many rows each month keeps (a month left empty is dropped).
     stored = fact.select("encounter_id", MONTH).withColumn("_stored", F.lit(True))
@@ -510,7 +506,12 @@ def merge_encounter_versions(wh: Warehouse, batch: DataFrame) -> ChangeReport:
         F.count_if(billed & ~was).alias("ins"),
         F.count_if(billed & was).alias("upd"),
         F.count_if(F.col("status").isNotNull() & ~billed & was).alias("del"),
-        F.count_if(billed | F.col("status").isNull()).alias("left")).collect()
+        F.count_if(billed | F.col("status").isNull()).alias("left"),
+        F.count("status").alias("winners")).filter("winners > 0").collect()
+    months = [r[MONTH] for r in per_month]
+    if not months:
+        return ChangeReport(FACT_TABLE)
+    fact, seen = (df.filter(F.col(MONTH).isin(months)) for df in (fact, seen))
     counts = {k: sum(r[k] for r in per_month) for k in ("ins", "upd", "del")}
     kept = [r[MONTH] for r in per_month if r["left"]]
     winners = newer.select("encounter_id")
