@@ -9,6 +9,7 @@ a dashboard never reads single visits.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from starcube.functions import calendar as cal
 from starcube.operators.cube import Cube
 from starcube.operators.measures import rows, total
-from starcube.plans.warehouse import stored_star
+from starcube.plans.warehouse import ENCOUNTER_DETAILS_VIEW, FACT_TABLE, MONTH, stored_star
 from starcube.sources.warehouse import Warehouse
 
 CUBE_TABLE = "encounter_cube"
@@ -111,3 +112,28 @@ def refresh_dashboard(wh: Warehouse) -> DataFrame:
         F.try_divide(F.sum("revenue"), F.sum("bills").cast("double")).alias("avg_bill"))
     wh.write(DASHBOARD_TABLE, reports)
     return wh.table(DASHBOARD_TABLE)
+
+
+PROFILED = ("patients", "doctors", "services", FACT_TABLE, ENCOUNTER_DETAILS_VIEW)
+
+
+def profile_warehouse(wh: Warehouse) -> DataFrame:
+    """Rows, nulls, distinct values and the most frequent value's rows of every stored column.
+
+    Covers the tables and the saved detail view. Each object is read once;
+    its values are counted per column before anything is compared, so a value
+    that fills a column weighs no more than any other.
+    """
+    reports = []
+    for name in PROFILED:
+        df = wh.table(name).drop(MONTH)
+        values = df.select(F.explode(F.array(*[
+            F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in df.columns])).alias("v"))
+        counts = values.groupBy("v.column_name", "v.value").agg(F.count(F.lit(1)).alias("n"))
+        none = wh.spark.range(1).select(F.explode(F.array(*map(F.lit, df.columns))).alias("column_name")).select(
+            "column_name", F.lit(None).cast("string").alias("value"), F.lit(0).cast("bigint").alias("n"))
+        known = F.col("value").isNotNull()
+        reports.append(counts.unionByName(none).groupBy(F.lit(name).alias("object_name"), "column_name").agg(
+            F.sum("n").alias("row_count"), F.sum(F.when(known, 0).otherwise(F.col("n"))).alias("null_count"),
+            F.count_if(known).alias("distinct_count"), F.coalesce(F.max(F.when(known, F.col("n"))), F.lit(0).cast("bigint")).alias("top_count")))
+    return reduce(DataFrame.unionByName, reports)

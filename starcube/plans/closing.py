@@ -66,6 +66,29 @@ def revenue_development(spark: SparkSession, source: str | HospitalStar) -> Data
         F.try_divide(100.0 * F.col("revenue"), F.col("_final")).alias("complete_pct"))
 
 
+def revenue_projection(spark: SparkSession, source: str | HospitalStar) -> DataFrame:
+    """Each visit month's revenue so far, and what it will be if it grows as earlier months did.
+
+    Growth from one month end to the next is taken over all months old
+    enough to show it. The newest month of recordings is not over yet and
+    does not count.
+    """
+    encounters = open_tables(spark, source).encounters
+    last = encounters.agg(F.add_months(cal.month_start(F.max("recorded_at")), -1)).scalar()
+    known = running_balances(billed_changes(encounters), ["visit_month"], "as_of", MONTH,
+                             ["revenue"], until=last).filter(F.col("as_of") <= last)
+    aged = known.select(
+        "visit_month", "as_of", "revenue", F.months_between("as_of", "visit_month").cast("int").alias("age"),
+        F.lead("revenue").over(Window.partitionBy("visit_month").orderBy("as_of")).alias("_next"))
+    growth = aged.filter(F.col("_next").isNotNull()).groupBy("age").agg(
+        F.coalesce(F.try_divide(F.sum("_next").cast("double"), F.sum("revenue")), F.lit(1.0)).alias("growth"))
+    # A few rows, one per age in months.
+    still = growth.select("age", F.product("growth").over(Window.orderBy(F.desc("age"))).alias("_still"))
+    return aged.filter(F.col("as_of") == last).join(still, "age", "left").select(
+        cal.month_text("visit_month").alias("visit_month"), "revenue",
+        (F.col("revenue") * F.coalesce("_still", F.lit(1.0))).alias("projected_revenue"))
+
+
 def month_end_accrual(spark: SparkSession, source: str | HospitalStar) -> DataFrame:
     """Value of services delivered per month, and of those not yet billed at its end.
 
@@ -144,6 +167,22 @@ SELECT strftime(visit_month, '%Y-%m') AS visit_month, strftime(as_of, '%Y-%m') A
                             ORDER BY l.as_of DESC LIMIT 1), 0) AS complete_pct
 FROM t"""
 
+REVENUE_PROJECTION_SQL = """
+WITH e AS (SELECT DISTINCT * FROM encounters),
+l AS (SELECT date_trunc('month', max(recorded_at)) - INTERVAL 1 MONTH AS last FROM e),
+g AS (SELECT m, k, m + to_months(CAST(k AS INTEGER)) AS as_of FROM (SELECT DISTINCT date_trunc('month', date) AS m FROM e), range(600) t(k)
+      WHERE m + to_months(CAST(k AS INTEGER)) <= (SELECT last FROM l)),
+a AS (SELECT DISTINCT as_of FROM g),
+s AS (SELECT a.as_of, arg_max(e, e.recorded_at) AS r FROM a JOIN e ON e.recorded_at < a.as_of + INTERVAL 1 MONTH
+      GROUP BY a.as_of, e.encounter_id),
+r AS (SELECT g.m, g.k, g.as_of, coalesce(sum(s.r.total_bill_ksh), 0) AS revenue FROM g
+      LEFT JOIN s ON s.as_of = g.as_of AND s.r.status = 'billed' AND date_trunc('month', s.r.date) = g.m GROUP BY ALL),
+w AS (SELECT a.k, coalesce(sum(b.revenue) / nullif(sum(a.revenue), 0), 1) AS growth
+      FROM r a JOIN r b ON a.m = b.m AND b.k = a.k + 1 GROUP BY a.k)
+SELECT strftime(m, '%Y-%m') AS visit_month, revenue,
+       revenue * coalesce((SELECT product(growth) FROM w WHERE w.k >= r.k), 1) AS projected_revenue
+FROM r WHERE as_of = (SELECT last FROM l)"""
+
 MONTH_END_ACCRUAL_SQL = """
 WITH l AS (SELECT d.*, coalesce(s.unit_cost_ksh, 0) AS value
            FROM (SELECT DISTINCT * FROM service_log) d LEFT JOIN services s ON d.service_id = s.service_id),

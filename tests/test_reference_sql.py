@@ -10,7 +10,8 @@ import pytest
 
 from compare import assert_same_rows, duckdb_over
 
-MODULES = ("rollups", "slices", "pivots", "reports", "workbook", "billing", "closing", "warehouse")
+MODULES = ("rollups", "slices", "pivots", "reports", "workbook", "billing", "closing", "visits", "releases",
+           "warehouse")
 SHARED = {"BILLED_FACT_SQL", "CUBE_SQL"}
 # The full refresh rejects a fact with missing bills, which the odd tables have.
 REJECTS_ODD = {"build_warehouse"}
