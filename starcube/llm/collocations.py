@@ -26,8 +26,8 @@ from starcube.llm.components import stored
 from starcube.llm.hashing import Prefixes, lower_ascii, slices, text_bytes
 
 TABLE_BITS = 1 << 26
-HELD = 1_000_000  # fingerprints or phrases that a task gathers before it adds them up
-PRINT_BITS = np.uint64((1 << 48) - 1)
+HELD = 1_000_000  # fingerprints that a task gathers before it adds them up
+PRINT_BITS = np.uint64((1 << 40) - 1)  # shorter fingerprints shuffle less; the last count is exact anyway
 SALTS = 64
 
 # Bytes between words: spaces part words, punctuation and line ends part pieces as well.
@@ -118,13 +118,6 @@ def _counted(parts: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch({"h": pa.array(values.view(np.int64)), "c": pa.array(n)})
 
 
-def _added(batches: list[pa.RecordBatch]) -> pa.Table:
-    """Phrases of several batches with their counts added up."""
-    keys = ["lang", "phrase", "words"]
-    return pa.Table.from_batches(batches).group_by(keys).aggregate([("f", "sum")]).select(
-        [*keys, "f_sum"]).rename_columns([*keys, "f"])
-
-
 def _phrases(words: Words, one: np.ndarray, two: np.ndarray, longest: int) -> Iterator[pa.RecordBatch]:
     """Each phrase of the batch that may be frequent, with its language and count.
 
@@ -192,18 +185,8 @@ def count_phrases(documents: DataFrame, min_count: int = 100, longest: int = 5)
         yield from _counted(prints())
 
     def spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
         for part in slices(batches, "text"):
-            found = list(_phrases(Words(part), one.value, two.value, longest))
-            held, size = held + found, size + sum(b.num_rows for b in found)
-            if size > HELD:
-                table = _added(held)
-                held, size = table.to_batches(), table.num_rows
-                if size > HELD // 2:
-                    yield from held
-                    held, size = [], 0
-        if held:
-            yield from _added(held).to_batches()
+            yield from _phrases(Words(part), one.value, two.value, longest)
 
     frequent = F.sum("c") >= min_count
     sums = stored(texts.mapInArrow(count_words, "lang string, h bigint, c bigint").groupBy("lang", "h").agg(

@@ -1,8 +1,10 @@
 """Vectorised hashing of words and byte strings in Arrow text columns.
 
 A text column is handled as one run of UTF-8 bytes with document offsets.
-Prefix polynomial hashes (mod 2**64) give the hash of any substring in
-constant time; a final mixing step spreads them over all 64 bits.
+Prefix polynomial hashes give the hash of any substring in constant time. They
+are taken twice, modulo 2**64 and modulo a prime: the first has the fewer
+chance collisions, but is equal for certain regular sequences, which the second
+tells apart. A final mixing step spreads both over all 64 bits.
 """
 
 from __future__ import annotations
@@ -17,6 +19,9 @@ _BASE = 0x9E3779B97F4A7C15
 _MASK = 2**64 - 1
 SLICE_BYTES = 1_000_000
 
+_PRIME = 2**31 - 1
+_PRIME_BASE = 1_389_796_817
+
 _powers = {_BASE: np.ones(1, np.uint64)}
 
 
@@ -43,6 +48,22 @@ def powers(base: int, length: int) -> np.ndarray:
     return known[:length]
 
 
+def _reduced(values: np.ndarray) -> np.ndarray:
+    """Values below 2**62 modulo 2**31 - 1, without a division."""
+    for _ in range(2):
+        values = (values & np.uint64(_PRIME)) + (values >> np.uint64(31))
+    return np.where(values >= _PRIME, values - np.uint64(_PRIME), values)
+
+
+def prime_powers(base: int, length: int) -> np.ndarray:
+    """``base ** i`` modulo the prime for i below ``length``, kept for the next call."""
+    known = _powers.get((base, _PRIME), np.ones(1, np.uint64))
+    while len(known) < length:
+        known = np.concatenate([known, _reduced(known * np.uint64(pow(base, len(known), _PRIME)))])
+    _powers[base, _PRIME] = known
+    return known[:length]
+
+
 class Prefixes:
     """Prefix hashes of a sequence; the hash of any part in constant time.
 
@@ -51,23 +72,35 @@ class Prefixes:
 
     def __init__(self, data: np.ndarray):
         values = _BYTE_VALUES[data] if data.dtype == np.uint8 else data
-        self.sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(values * powers(_BASE, len(data)), out=self.sums[1:])
-        self.unshift = powers(pow(_BASE, -1, 2**64), len(data) + 1)
-
-    def raw(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        """Unmixed hash of ``data[start:end]``, as if it began at 0."""
-        return (self.sums[end] - self.sums[start]) * self.unshift[start]
+        n = len(data)
+        self.sums = np.zeros(n + 1, np.uint64)
+        np.cumsum(values * powers(_BASE, n), out=self.sums[1:])
+        self.unshift = powers(pow(_BASE, -1, 2**64), n + 1)
+        # Below 2**31 each, so that their sum fits for any text.
+        self.prime_sums = np.zeros(n + 1, np.uint64)
+        np.cumsum(_reduced((values >> np.uint64(33)) * prime_powers(_PRIME_BASE, n)), out=self.prime_sums[1:])
+        self.prime_unshift = prime_powers(pow(_PRIME_BASE, -1, _PRIME), n + 1)
+
+    def raw(self, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Both unmixed hashes of ``data[start:end]``, as if it began at 0."""
+        prime = _reduced(_reduced(self.prime_sums[end] - self.prime_sums[start]) * self.prime_unshift[start])
+        return (self.sums[end] - self.sums[start]) * self.unshift[start], prime
 
     def part(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         """Hash of ``data[start:end]`` for each pair of positions."""
-        return mix(self.raw(start, end))
+        return _joined(*self.raw(start, end))
 
     def without(self, start, cut_start, cut_end, end) -> np.ndarray:
         """Hash of ``data[start:end]`` with ``data[cut_start:cut_end]`` deleted."""
-        head = self.raw(start, cut_start)
-        tail = self.raw(cut_end, end)
-        return mix(head + tail * powers(_BASE, len(self.sums))[cut_start - start])
+        head, prime_head = self.raw(start, cut_start)
+        tail, prime_tail = self.raw(cut_end, end)
+        length, shift = len(self.sums), cut_start - start
+        return _joined(head + tail * powers(_BASE, length)[shift],
+                       _reduced(prime_head + prime_tail * prime_powers(_PRIME_BASE, length)[shift]))
+
+
+def _joined(value: np.ndarray, prime: np.ndarray) -> np.ndarray:
+    return mix(value + prime * np.uint64(0xA24BAED4963EE407))
 
 
 def slices(batches: Iterator[pa.RecordBatch], text: str,
