@@ -142,8 +142,7 @@ def _phrases(words: Words, one: np.ndarray, two: np.ndarray, longest: int) -> It
         phrase = pc.binary_join_element_wise(*shown, pa.scalar(b" ", pa.large_binary())).cast(pa.binary())
         yield pa.record_batch({
             "lang": pa.array(words.langs).take(pa.array(words.lang[at[first]])),
-            "phrase": phrase.cast(pa.string()), "words": pa.array(np.full(len(first), size, np.int32)),
-            "f": pa.array(counts)})
+            "phrase": phrase.cast(pa.string()), "f": pa.array(counts)})
         more = linked[at + size - 1]
         at, key = at[more], group[more]
         key = key * n_words + word[at + size]
@@ -194,8 +193,9 @@ def count_phrases(documents: DataFrame, min_count: int = 100, longest: int = 5)
     one = context.broadcast(_bit_table(sums.filter("h IS NOT NULL")))
     pairs = texts.mapInArrow(count_pairs, "h bigint, c bigint").groupBy("h").agg(frequent.alias("ok")).filter("ok")
     two = context.broadcast(_bit_table(pairs))
-    phrases = texts.mapInArrow(spell_out, "lang string, phrase string, words int, f bigint").groupBy(
-        "lang", "phrase", "words").agg(F.sum("f").alias("f")).filter(F.col("f") >= min_count)
+    phrases = texts.mapInArrow(spell_out, "lang string, phrase string, f bigint").groupBy(
+        "lang", "phrase").agg(F.sum("f").alias("f")).filter(F.col("f") >= min_count).withColumn(
+        "words", F.size(F.split("phrase", " ")))
     return stored(phrases, "phrases"), sums.filter("h IS NULL AND c > 0").select("lang", F.col("c").alias("n"))
 
 
