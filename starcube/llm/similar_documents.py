@@ -2,11 +2,14 @@
 
 Each document is a set of word shingles. All shingles have one global order,
 rarest first, from a fixed-size count sketch over every document. Two sets
-above the threshold share at least two shingles within a short prefix of that
-order, so the index needs few keys per document: each rare shingle alone, and
-pairs of frequent ones, which are far more selective together. Of the documents
-that meet under a key, sizes and a small profile of each set rule out most; the
-rest are verified on their whole sets.
+above the threshold share a shingle within a short prefix of that order. If it
+is rare, it is a key of its own. If it is frequent, so are all others they
+share: a longer prefix then holds several of these, and pairs of them are keys,
+which are far more selective. To keep the pairs in proportion to the text, the
+prefix is dealt into r parts by hash and made long enough for r + 1 shared
+shingles, two of which must fall into one part. Of the documents that meet
+under a key, sizes and a small profile of each set rule out most; the rest are
+verified on their whole sets.
 """
 
 from __future__ import annotations
@@ -16,13 +19,15 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcube.llm.components import connected_components, stored
 from starcube.llm.hashing import Prefixes, lower_ascii, mix, slices, text_bytes, word_bounds
 
-SKETCH_WIDTH = 1 << 20
+SKETCH_WIDTH = 1 << 21
+# Shingles that the sketch counts more often than this are indexed in pairs.
+FREQUENT = 64
 _STRIPE = 4096
 _PROFILE = 64
 
@@ -70,10 +75,11 @@ def _frequencies(documents: DataFrame, words: int) -> np.ndarray:
     """Documents per shingle over the whole table, in a sketch of fixed size."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(SKETCH_WIDTH, np.int64)
+        total = np.zeros(SKETCH_WIDTH, np.int32)
         for part in slices(batches, "text"):
             _, value = shingle_sets(part["text"], words)
-            total += np.bincount((value % np.uint64(SKETCH_WIDTH)).astype(np.int64), minlength=SKETCH_WIDTH)
+            cell, n = np.unique(value % np.uint64(SKETCH_WIDTH), return_counts=True)
+            total[cell.astype(np.int64)] += n.astype(np.int32)
         if total.any():
             yield _stripes(dict(enumerate(total.reshape(-1, _STRIPE))))
 
@@ -81,28 +87,67 @@ def _frequencies(documents: DataFrame, words: int) -> np.ndarray:
         totals: dict[int, np.ndarray] = {}
         for batch in batches:
             for stripe, counts in zip(batch["stripe"].to_pylist(), batch["counts"]):
-                totals[stripe] = totals.get(stripe, 0) + counts.values.to_numpy()
+                totals[stripe] = totals.get(stripe, 0) + np.frombuffer(counts.as_buffer(), np.int32).astype(np.int64)
         if totals:
-            yield _stripes(totals)
+            yield _stripes({stripe: np.minimum(n, 2**31 - 1).astype(np.int32) for stripe, n in totals.items()})
 
-    schema = "stripe int, counts array<bigint>"
+    schema = "stripe int, counts binary"
     parts = documents.select("text").mapInArrow(count, schema).repartition("stripe").mapInArrow(add, schema)
-    sketch = np.zeros((SKETCH_WIDTH // _STRIPE, _STRIPE), np.int64)
+    sketch = np.zeros((SKETCH_WIDTH // _STRIPE, _STRIPE), np.int32)
     for row in parts.toLocalIterator():
-        sketch[row.stripe] = row.counts
+        sketch[row.stripe] = np.frombuffer(row.counts, np.int32)
     return sketch.reshape(-1)
 
 
 def _stripes(counts: dict[int, np.ndarray]) -> pa.RecordBatch:
     return pa.record_batch({"stripe": pa.array(list(counts), pa.int32()),
-                            "counts": pa.array(list(counts.values()), pa.list_(pa.int64()))})
+                            "counts": pa.array([n.tobytes() for n in counts.values()], pa.binary())})
+
+
+def index_keys(row: np.ndarray, value: np.ndarray, seen: np.ndarray, size: np.ndarray,
+               percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Index keys as (row, key), sorted, for shingles sorted by row and frequency.
+
+    Two different sets that reach the threshold have a key in common.
+    """
+    begin = np.cumsum(size) - size
+    place = np.arange(len(row)) - begin[row]
+    # In smaller sets one other shingle is too many: only equal sets link.
+    able = size * (100 - percent) >= percent
+    last = size + -percent * size // 100
+    single = able[row] & (place <= last[row]) & (seen <= FREQUENT)
+    rows, keys = [row[single]], [value[single]]
+    paired = np.zeros(len(size), bool)
+    paired[able] = seen[(begin + last)[able]] > FREQUENT
+    # Sets that link may differ in size class, so each also joins the class of
+    # the largest set that it could link with.
+    own, above = np.frexp(size)[1], np.frexp(100 * size // percent)[1]
+    for level, use in ((own, paired), (above, paired & (above > own))):
+        smallest = 1 << np.maximum(level - 1, 0).astype(np.int64)
+        parts = np.maximum(1, (100 - percent) * smallest // 100)
+        prefix = size + -percent * np.maximum(size, smallest) // 100 + parts + 1
+        taken = use[row] & (place < prefix[row]) & (seen > FREQUENT)
+        r, v = row[taken], value[taken]
+        part = (v >> np.uint64(8)) % parts[r].astype(np.uint64)
+        order = np.lexsort((v, part, r))
+        r, v, part = r[order], v[order], part[order]
+        for step in range(1, len(r)):
+            same = (r[step:] == r[:-step]) & (part[step:] == part[:-step])
+            if not same.any():
+                break
+            rows.append(r[step:][same])
+            keys.append(mix(v[:-step][same] * np.uint64(0x9E3779B97F4A7C15) + v[step:][same]))
+    row, key = np.concatenate(rows), np.concatenate(keys)
+    order = np.lexsort((key, row))
+    row, key = row[order], key[order]
+    new = np.ones(len(row), bool)
+    new[1:] = (row[1:] != row[:-1]) | (key[1:] != key[:-1])
+    return row[new], key[new]
 
 
 def _signatures(documents: DataFrame, words: int, percent: int) -> DataFrame:
     """Size, set id and index keys of each document's shingle set."""
-    sketch = _frequencies(documents, words)
-    frequent = max(256, 4 * int(sketch.mean()))
-    shared = documents.sparkSession.sparkContext.broadcast(np.minimum(sketch, 2**31 - 1).astype(np.int32))
+    shared = documents.sparkSession.sparkContext.broadcast(_frequencies(documents, words))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = shared.value
@@ -110,25 +155,17 @@ def _signatures(documents: DataFrame, words: int, percent: int) -> DataFrame:
             row, value = shingle_sets(part["text"], words)
             size = np.bincount(row, minlength=part.num_rows)
             begin = np.cumsum(size) - size
-            seen = counts[(value % np.uint64(SKETCH_WIDTH)).astype(np.int64)]
-            order = np.lexsort((value, seen, row))
-            ranked, seen = value[order], seen[order]
-            ids, keys = [], []
+            ids = [_set_id(value[at:at + n]) for at, n in zip(begin, size)]
             share = row * _PROFILE + (value >> np.uint64(40)).astype(np.int64) % _PROFILE
             profile = np.minimum(np.bincount(share, minlength=_PROFILE * part.num_rows), 127).astype(np.int8)
-            for at, n in zip(begin, size):
-                members = value[at:at + n]
-                ids.append(_set_id(members))
-                # Below this size only equal sets reach the threshold.
-                prefix = n - -(-percent * n // 100) + 2 if n * (100 - percent) >= percent else 0
-                head, common = ranked[at:at + prefix], seen[at:at + prefix] > frequent
-                some = np.sort(head[common])
-                i, j = np.triu_indices(len(some), 1)
-                pairs = mix(some[i] * np.uint64(0x9E3779B97F4A7C15) + some[j])
-                keys.append(np.concatenate([head[~common], pairs]).astype(np.int64))
+            seen = counts[(value % np.uint64(SKETCH_WIDTH)).astype(np.int64)]
+            order = np.lexsort((value, seen, row))
+            row, keys = index_keys(row, value[order], seen[order], size, percent)
+            bounds = np.searchsorted(row, np.arange(part.num_rows + 1)).astype(np.int32)
             yield pa.record_batch({
                 "doc_id": part["doc_id"], "n_shingles": pa.array(size, pa.int64()),
-                "set_id": pa.array(ids, pa.int64()), "keys": pa.array(keys, pa.list_(pa.int64())),
+                "set_id": pa.array(ids, pa.int64()),
+                "keys": pa.ListArray.from_arrays(bounds, pa.array(keys.astype(np.int64))),
                 "profile": pa.FixedSizeListArray.from_arrays(pa.array(profile), _PROFILE).cast(pa.list_(pa.int8()))})
 
     kind = documents.schema["doc_id"].dataType.simpleString()
@@ -174,6 +211,13 @@ def _verified(pairs: DataFrame, sets: DataFrame, documents: DataFrame, words: in
         100 * common >= percent * (F.size("x") + F.size("y") - common)).select("a", "b"), "links")
 
 
+def _open_keys(index: DataFrame) -> DataFrame:
+    """Entries under keys that more than one component has, with a centre for each key."""
+    keys = index.groupBy("key").agg(F.min(F.struct("component", "set_id", "n")).alias("centre"),
+                                    F.max("component").alias("last")).filter("centre.component != last")
+    return stored(index.join(keys.drop("last"), "key"), "index")
+
+
 def similar_documents(documents: DataFrame, words: int = 3, percent: int = 90) -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of ``percent``.
 
@@ -186,9 +230,10 @@ def similar_documents(documents: DataFrame, words: int = 3, percent: int = 90) -
     * Repeated rows of a ``doc_id`` each get their row.
     * An empty table gives an empty result.
 
-    Links are found in two rounds: first every document against one centre per
-    index key, then only documents of different components against each other.
-    The result equals that of comparing all pairs.
+    Two rounds first compare each document with two others at most, which joins
+    nearly all groups. Then all documents that share a key and are still in
+    different components are compared. The result equals that of comparing all
+    pairs.
     """
     if not 67 <= percent <= 100:
         raise ValueError("percent must lie between 67 and 100")
@@ -196,28 +241,29 @@ def similar_documents(documents: DataFrame, words: int = 3, percent: int = 90) -
     sets = stored(signatures.filter("set_id IS NOT NULL").groupBy("set_id").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"),
         F.first("keys").alias("keys"), F.first("profile").alias("profile")), "sets")
-    bucket = Window.partitionBy("key")
-    index = stored(
-        sets.select(F.explode("keys").alias("key"), "set_id", "n")
-        .withColumns({"centre": F.min(F.struct("set_id", "n")).over(bucket), "last": F.max("set_id").over(bucket)})
-        .filter("centre.set_id != last").drop("last"), "index")
 
     def alike(n, m):
         return 100 * F.least(n, m) >= percent * F.greatest(n, m)
 
-    near = _verified(index.filter((F.col("set_id") != F.col("centre.set_id")) & alike("n", "centre.n")).select(
-        F.col("centre.set_id").alias("a"), F.col("set_id").alias("b")).distinct(), sets, documents, words, percent)
-    groups = connected_components(near)
-    placed = index.join(groups, index.set_id == groups.node, "left").select(
-        "key", "set_id", "n", F.coalesce("component", "set_id").alias("component"))
-    open_keys = stored(placed.withColumns({
-        "low": F.min("component").over(bucket), "high": F.max("component").over(bucket)})
-        .filter("low != high").drop("low", "high"), "open")
-    one, two = open_keys.alias("one"), open_keys.alias("two")
+    index = _open_keys(sets.select(F.explode("keys").alias("key"), "set_id", "n", F.col("set_id").alias("component")))
+    links = None
+    for _ in range(2):
+        met = index.filter((F.col("component") != F.col("centre.component")) & alike("n", "centre.n")).groupBy(
+            "set_id", F.col("centre.set_id").alias("centre")).count()
+        # The centre met under most keys is the most similar; the smallest is common to most sets.
+        chosen = met.groupBy("set_id").agg(F.array_distinct(F.array(
+            F.max_by("centre", F.struct("count", "centre")), F.min("centre"))).alias("centres"))
+        near = _verified(chosen.select(F.explode("centres").alias("a"), F.col("set_id").alias("b")),
+                         sets, documents, words, percent)
+        links = near if links is None else links.union(near)
+        groups = connected_components(links)
+        index = _open_keys(index.join(groups, index.set_id == groups.node, "left").select(
+            "key", "set_id", "n", F.coalesce(groups.component, "set_id").alias("component")))
+    one, two = index.alias("one"), index.alias("two")
     rest = one.join(two, (F.col("one.key") == F.col("two.key")) & (F.col("one.component") < F.col("two.component"))
                     & alike("one.n", "two.n")).select(
         F.col("one.set_id").alias("a"), F.col("two.set_id").alias("b")).distinct()
-    links = near.union(_verified(rest, sets, documents, words, percent))
+    links = links.union(_verified(rest, sets, documents, words, percent))
 
     groups = connected_components(links)
     member = sets.join(groups, sets.set_id == groups.node, "left").select(

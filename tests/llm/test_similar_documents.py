@@ -3,9 +3,11 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
-from starcube.llm.similar_documents import similar_documents
+from starcube.llm import similar_documents as module
+from starcube.llm.similar_documents import index_keys, similar_documents
 
 
 def shingles(text, n=3):
@@ -66,6 +68,34 @@ def test_frequent_shingles_still_link(spark):
     assert {r.component_id for r in got} == {r[2] for r in expected(rows[:60], 80)} == {0}
 
 
+@pytest.mark.parametrize("percent", [67, 80, 90])
+def test_sets_above_the_threshold_share_a_key(percent):
+    """Random sets of all sizes, with rare and frequent shingles in any mix."""
+    rng = np.random.default_rng(percent)
+    for size in [*range(2, 60), 127, 128, 500, 1023, 3000]:
+        base = rng.choice(2**40, size, replace=False).astype(np.uint64)
+        differ = size * (100 - percent) // 100
+        left = rng.integers(0, differ + 1)
+        one = base[left:]
+        two = base[:size - (differ - left)]
+        common = len(one) + len(two) - size
+        if set(one) == set(two) or 100 * common < percent * size:
+            continue
+        sizes = np.array([len(one), len(two)])
+        row, value = np.repeat([0, 1], sizes), np.concatenate([one, two])
+        seen = np.where(value % 8 < rng.integers(0, 9), 1 + value % 7, module.FREQUENT + 1 + value % 5).astype(np.int32)
+        order = np.lexsort((value, seen, row))
+        row, key = index_keys(row, value[order], seen[order], sizes, percent)
+        assert set(key[row == 0]) & set(key[row == 1]), size
+
+
+def test_keys_stay_in_proportion_to_the_text():
+    size = np.array([6000])
+    value = np.arange(6000, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    row, key = index_keys(np.zeros(6000, int), value, np.full(6000, module.FREQUENT + 1), size, 80)
+    assert 0 < len(key) < 6000
+
+
 def test_repeated_rows_and_empty_table(spark):
     schema = "doc_id long, text string"
     twice = spark.createDataFrame([(4, "a b c d"), (4, "a b c d"), (2, "A b c d"), (None, "q")], schema)
