@@ -245,7 +245,10 @@ def similar_documents(documents: DataFrame, words: int = 3, percent: int = 90) -
     def alike(n, m):
         return 100 * F.least(n, m) >= percent * F.greatest(n, m)
 
-    index = _open_keys(sets.select(F.explode("keys").alias("key"), "set_id", "n", F.col("set_id").alias("component")))
+    # Most keys belong to one set. A plain count finds the others with the least to shuffle.
+    index = sets.select(F.explode("keys").alias("key"), "set_id", "n")
+    met = index.groupBy("key").count().filter("count > 1").select("key")
+    index = _open_keys(stored(index.join(met, "key"), "index").withColumn("component", F.col("set_id")))
     links = None
     for _ in range(2):
         met = index.filter((F.col("component") != F.col("centre.component")) & alike("n", "centre.n")).groupBy(
