@@ -21,7 +21,7 @@ from starcube.llm.pseudonyms import pseudonymise
 from starcube.llm.repeats import remove_repeats
 from starcube.llm.secrets import find_secrets, learn_detector
 from starcube.llm.similar_documents import similar_documents
-from starcube.llm.token_counts import apply_edits, count_tokens
+from starcube.llm.token_counts import count_edited
 from starcube.llm.vectors import link_vectors
 
 
@@ -71,10 +71,9 @@ def linked_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 def edited_token_counts(documents: DataFrame, compiled: str) -> DataFrame:
     """Token counts of every document before and after its ``edits``."""
-    counted = count_tokens(documents, compiled).withColumn("n_tokens_before", F.col("n_tokens"))
-    return apply_edits(counted, compiled).select(
-        "doc_id", "n_tokens_before", "n_tokens", F.size(F.coalesce("edits", F.array())).cast("long").alias("n_edits"),
-        "n_reencoded")
+    n_edits = F.size(F.coalesce("edits", F.array())).cast("long")
+    return count_edited(documents.select("doc_id", "text", "edits", n_edits.alias("n_edits")), compiled).select(
+        "doc_id", "n_tokens_before", "n_tokens", "n_edits", "n_reencoded")
 
 
 def tokenized_documents(spark: SparkSession, folder: str) -> DataFrame:

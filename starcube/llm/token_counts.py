@@ -7,7 +7,7 @@ touches and their neighbours, then updates the sums above them.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
-from pyspark.sql.types import ArrayType, IntegerType, StructType
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
 from starcube.llm.bpe import SPLIT, encoder, split_words
 from starcube.llm.hashing import slices
@@ -120,27 +120,69 @@ def edit(tree: CountTree, text: str, start: int, end: int, new: str, count) -> t
 _TREE = StructType().add("chars", ArrayType(IntegerType())).add("tokens", ArrayType(IntegerType()))
 
 
+def _counted(batches: Iterable[pa.RecordBatch], compiled: str) -> Iterator[pa.RecordBatch]:
+    encode = encoder(compiled)
+    for part in slices(batches, "text"):
+        pieces = [split_words(t or "") for t in part["text"].to_pylist()]
+        known = encode.counts(set(chain.from_iterable(pieces)))
+        ends = np.cumsum([0, *map(len, pieces)])
+        chars, tokens = (np.fromiter(map(size, chain.from_iterable(pieces)), np.int32, ends[-1])
+                         for size in (len, known.__getitem__))
+        totals = np.diff(np.concatenate([[0], np.cumsum(tokens, dtype=np.int64)])[ends])
+        leaves = pa.StructArray.from_arrays([pa.ListArray.from_arrays(
+            ends.astype(np.int32), pa.array(values)) for values in (chars, tokens)], ["chars", "tokens"])
+        yield part.append_column("n_tokens", pa.array(totals, pa.int64())).append_column("words", leaves)
+
+
+def _in_order(edits: list[dict | None] | None) -> list[tuple[int, int, str]]:
+    """Usable edits as (start, end, new), last first, so that earlier places stay valid."""
+    found = [(e["start"], e["start"] if e["end"] is None else e["end"], i, e["new"] or "")
+             for i, e in enumerate(edits or []) if e and e["start"] is not None]
+    return [(start, end, new) for start, end, _, new in sorted(found, reverse=True)]
+
+
+def _edited(batches: Iterable[pa.RecordBatch], compiled: str) -> Iterator[pa.RecordBatch]:
+    encode = encoder(compiled)
+
+    def count(words: list[str]) -> list[int]:
+        known = encode.counts(set(words))
+        return [known[w] for w in words]
+
+    for part in slices(batches, "text"):
+        edited = pc.greater(pc.fill_null(pc.list_value_length(part["edits"]), 0), 0)
+        again = np.zeros(part.num_rows, np.int64)
+        texts, totals, words, kept = [], [], [], 0
+        for i in np.flatnonzero(edited.to_numpy(zero_copy_only=False)).tolist():
+            leaves, text = part["words"][i], part["text"][i].as_py() or ""
+            tree = CountTree(*(leaves[side].values.to_numpy().tolist() for side in ("chars", "tokens")))
+            for start, end, new in _in_order(part["edits"][i].as_py()):
+                text, n = edit(tree, text, start, end, new, count)
+                again[i] += n
+            texts.append(text)
+            totals.append(tree.total)
+            chars, tokens = tree.words()
+            words += [part["words"].slice(kept, i - kept),
+                      pa.array([{"chars": chars, "tokens": tokens}], part["words"].type)]
+            kept = i + 1
+        if texts:
+            words = pa.concat_arrays([*words, part["words"].slice(kept)])
+            for name, column in (
+                    ("text", pc.replace_with_mask(part["text"], edited, pa.array(texts, part["text"].type))),
+                    ("n_tokens", pc.replace_with_mask(part["n_tokens"], edited, pa.array(totals, pa.int64()))),
+                    ("words", words)):
+                part = part.set_column(part.schema.get_field_index(name), name, column)
+        yield part.append_column("n_reencoded", pa.array(again))
+
+
 def count_tokens(documents: DataFrame, compiled: str) -> DataFrame:
     """Add ``n_tokens`` and ``words``, the leaves from which edits go on.
 
-    Strings of special tokens count as ordinary text. Null texts read as empty.
+    Strings of special tokens count as ordinary text. Null texts read as empty,
+    repeated rows each get their count, and an empty table stays empty.
     """
     documents = documents.drop("n_tokens", "words")
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(compiled)
-        for part in slices(batches, "text"):
-            pieces = [split_words(t or "") for t in part["text"].to_pylist()]
-            known = encode.counts(set(chain.from_iterable(pieces)))
-            ends = np.cumsum([0, *map(len, pieces)])
-            chars, tokens = (np.fromiter(map(size, chain.from_iterable(pieces)), np.int32, ends[-1])
-                             for size in (len, known.__getitem__))
-            totals = np.diff(np.concatenate([[0], np.cumsum(tokens, dtype=np.int64)])[ends])
-            leaves = pa.StructArray.from_arrays([pa.ListArray.from_arrays(
-                ends.astype(np.int32), pa.array(values)) for values in (chars, tokens)], ["chars", "tokens"])
-            yield part.append_column("n_tokens", pa.array(totals, pa.int64())).append_column("words", leaves)
-
-    return documents.mapInArrow(run, StructType([*documents.schema, *StructType().add("n_tokens", "long").add("words", _TREE)]))
+    return documents.mapInArrow(lambda batches: _counted(batches, compiled), StructType(
+        [*documents.schema, *StructType().add("n_tokens", "long").add("words", _TREE)]))
 
 
 def apply_edits(counted: DataFrame, compiled: str) -> DataFrame:
@@ -150,39 +192,32 @@ def apply_edits(counted: DataFrame, compiled: str) -> DataFrame:
     text as it came, without overlaps, and what replaces them. Updates
     ``text``, ``n_tokens`` and ``words`` and adds ``n_reencoded``, the number
     of words that were encoded again. Without edits a row stays as it is.
+
+    * A null edit, or one without a start, changes nothing.
+    * An edit without an end inserts its text; a null ``new`` deletes the span.
+    * Texts inserted at one place appear in the order of the array.
     """
     counted = counted.drop("n_reencoded")
+    return counted.mapInArrow(lambda batches: _edited(batches, compiled), StructType(
+        [*counted.schema, *StructType().add("n_reencoded", "long")]))
+
+
+def count_edited(documents: DataFrame, compiled: str) -> DataFrame:
+    """Token counts before and after ``edits``, without storing the leaves between.
+
+    The same as ``count_tokens`` and then ``apply_edits``, but in one step, so
+    that a task needs one Python worker. Replaces ``text`` and ``edits`` by
+    ``n_tokens_before, n_tokens, n_reencoded``; other columns pass through.
+    """
+    added = ["n_tokens_before", "n_tokens", "n_reencoded"]
+    documents = documents.drop(*added, "words")
+    others = [name for name in documents.columns if name not in ("text", "edits")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(compiled)
-
-        def count(words: list[str]) -> list[int]:
-            known = encode.counts(set(words))
-            return [known[w] for w in words]
-
-        for part in slices(batches, "text"):
-            edited = pc.greater(pc.fill_null(pc.list_value_length(part["edits"]), 0), 0)
-            again = np.zeros(part.num_rows, np.int64)
-            texts, totals, words, kept = [], [], [], 0
-            for i in np.flatnonzero(edited.to_numpy(zero_copy_only=False)).tolist():
-                leaves, text = part["words"][i].as_py(), part["text"][i].as_py() or ""
-                tree = CountTree(leaves["chars"], leaves["tokens"])
-                for e in sorted(part["edits"][i].as_py(), key=lambda e: -e["start"]):
-                    text, n = edit(tree, text, e["start"], e["end"], e["new"] or "", count)
-                    again[i] += n
-                texts.append(text)
-                totals.append(tree.total)
-                chars, tokens = tree.words()
-                words += [part["words"].slice(kept, i - kept),
-                          pa.array([{"chars": chars, "tokens": tokens}], part["words"].type)]
-                kept = i + 1
-            if texts:
-                words = pa.concat_arrays([*words, part["words"].slice(kept)])
-                for name, column in (
-                        ("text", pc.replace_with_mask(part["text"], edited, pa.array(texts, part["text"].type))),
-                        ("n_tokens", pc.replace_with_mask(part["n_tokens"], edited, pa.array(totals, pa.int64()))),
-                        ("words", words)):
-                    part = part.set_column(part.schema.get_field_index(name), name, column)
-            yield part.append_column("n_reencoded", pa.array(again))
-
-    return counted.mapInArrow(run, StructType([*counted.schema, *StructType().add("n_reencoded", "long")]))
+        for part in _counted(batches, compiled):
+            before = part["n_tokens"]
+            for done in _edited([part.append_column("n_tokens_before", before)], compiled):
+                yield done.select([*others, *added])
+
+    return documents.mapInArrow(run, StructType(
+        [*(documents.schema[name] for name in others), *(StructField(name, LongType()) for name in added)]))

@@ -6,7 +6,7 @@ import random
 from tokenizers import Tokenizer
 
 from starcube.llm.bpe import compile_tokenizer
-from starcube.llm.token_counts import apply_edits, count_tokens
+from starcube.llm.token_counts import apply_edits, count_edited, count_tokens
 
 
 def test_same_as_encoding_anew(spark):
@@ -24,8 +24,10 @@ def test_same_as_encoding_anew(spark):
             after = after[:a] + (new or "") + after[b:]
         rows.append((i, text, edits or None))
         expected.append((text, after))
-    rows += [(300, None, None), (301, None, [(0, 0, "new text")]), (302, "b" * 5000, [(5, 6, " " * 3000)])]
-    expected += [("", None), ("", "new text"), ("b" * 5000, "bbbbb" + " " * 3000 + "b" * 4994)]
+    rows += [(300, None, None), (301, None, [(0, 0, "new text")]), (302, "b" * 5000, [(5, 6, " " * 3000)]),
+             (303, "one two", [None, (None, 2, "lost"), (3, None, " A"), (3, 3, " B"), (3, 4, "_")])]
+    expected += [("", None), ("", "new text"), ("b" * 5000, "bbbbb" + " " * 3000 + "b" * 4994),
+                 ("one two", "one A B_two")]
     docs = spark.createDataFrame(rows, "id int, text string, edits array<struct<start:int,end:int,new:string>>")
     library = Tokenizer.from_file(path)
     library.encode_special_tokens = True
@@ -37,4 +39,7 @@ def test_same_as_encoding_anew(spark):
     for row, (_, after) in zip(edited.orderBy("id").collect(), expected, strict=True):
         assert row.text == after and row.n_tokens == size(after) == sum(row.words.tokens)
         assert sum(row.words.chars) == len(after or "")
+    both = {r.id: (r.n_tokens_before, r.n_tokens, r.n_reencoded) for r in count_edited(docs, compiled).collect()}
+    before = {r.id: r.n_tokens for r in counted.collect()}
+    assert both == {r.id: (before[r.id], r.n_tokens, r.n_reencoded) for r in edited.collect()}
     assert apply_edits(counted.limit(0), compiled).count() == 0
