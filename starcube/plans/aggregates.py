@@ -115,6 +115,7 @@ def refresh_dashboard(wh: Warehouse) -> DataFrame:
 
 
 PROFILED = ("patients", "doctors", "services", FACT_TABLE, ENCOUNTER_DETAILS_VIEW)
+PART_ROWS = 500_000  # rows whose values are counted together, in memory
 
 
 def profile_warehouse(wh: Warehouse) -> DataFrame:
@@ -122,11 +123,16 @@ def profile_warehouse(wh: Warehouse) -> DataFrame:
 
     Covers the tables and the saved detail view. Each object is read once;
     its values are counted per column before anything is compared, so a value
-    that fills a column weighs no more than any other.
+    that fills a column weighs no more than any other. Rows are first dealt
+    out by their key in parts of bounded size: a part's values are counted in
+    memory, and neither a large file nor the visits of one patient, which the
+    view's join brings together, may fill it.
     """
     reports = []
     for name in PROFILED:
         df = wh.table(name).drop(MONTH)
+        size = wh.table(FACT_TABLE if name == ENCOUNTER_DETAILS_VIEW else name).count()
+        df = df.repartition(size // PART_ROWS + 1, df.columns[0])  # the key comes first
         values = df.select(F.explode(F.array(*[
             F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in df.columns])).alias("v"))
         counts = values.groupBy("v.column_name", "v.value").agg(F.count(F.lit(1)).alias("n"))

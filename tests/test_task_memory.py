@@ -1,6 +1,13 @@
-"""No task may have to hold a whole input split."""
+"""No task may have to hold a whole input split or all visits of one patient."""
 
+import re
+import tempfile
+
+from fixtures import write_star
 from starcube.operators.versions import latest_versions
+from starcube.plans import aggregates
+from starcube.plans.hospital import open_star
+from starcube.plans.warehouse import load_warehouse
 
 
 def plan_of(df):
@@ -16,3 +23,14 @@ def test_latest_versions_sorts_nothing_before_the_shuffle(spark):
     above, below = plan_of(latest).split("Exchange hashpartitioning", 1)
     assert "Sort" in above and "Sort" not in below
     assert sorted(r["name"] for r in latest.collect()) == ["b", "c", "d"]
+
+
+def test_profile_counts_values_in_parts_of_bounded_size(spark, monkeypatch):
+    folder = tempfile.mkdtemp(prefix="starcube-profile-")
+    wh = load_warehouse(spark, open_star(spark, write_star(spark, folder)), f"{folder}/warehouse", None, required={})
+    whole = aggregates.profile_warehouse(wh).collect()
+    monkeypatch.setattr(aggregates, "PART_ROWS", 2)
+    parts = aggregates.profile_warehouse(wh)
+    # Seven visits, for the fact and for the view.
+    assert len(re.findall(r"hashpartitioning\(encounter_id#\d+L, 4\)", plan_of(parts))) >= 2
+    assert sorted(parts.collect()) == sorted(whole)
