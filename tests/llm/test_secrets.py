@@ -4,6 +4,10 @@ import random
 import re
 import string
 
+import pytest
+from pyspark.sql import functions as F
+
+from starcube.llm import secrets
 from starcube.llm.secrets import find_secrets, known_spans, learn_detector
 
 # All keys and texts below are made up for the tests.
@@ -35,7 +39,18 @@ def test_patterns_drop_short_values_after_matching():
     assert got == [("assign", "PASSWD : 'ab.cd-ef/gh+ij"), ("access", "AKIAABCDEFGHIJKLMN"), ("hex", "0123456789abcdef0")]
 
 
-def test_network_finds_unseen_kinds_of_keys_and_spares_prose(spark):
+def test_every_finding_of_every_document_is_learned_from(spark):
+    # More findings than any fixed number of rows to learn from would hold.
+    text = F.concat(F.lit("some words token = "), F.sha2(F.col("id").cast("string"), 256), F.lit(" characteristically"))
+    documents = spark.range(30_000).select(text.alias("text"))
+    found = secrets.labelled_findings(documents)
+    assert found.filter("secret").count() == 30_000
+    assert found.filter("not secret").count() == 30_000
+
+
+@pytest.mark.parametrize("part_rows", [20_000, 1_500])
+def test_network_finds_unseen_kinds_of_keys_and_spares_prose(spark, monkeypatch, part_rows):
+    monkeypatch.setattr(secrets, "PART_ROWS", part_rows)  # one part, or several whose networks are averaged
     draw = random.Random(4)
     columns = "doc_id long, text string, secrets string"
     detector = learn_detector(spark.createDataFrame(corpus(draw), columns))
