@@ -3,10 +3,11 @@
 import os
 import random
 
+import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from starcube.llm.bpe import Lexicon, compile_lexicon, compile_tokenizer, decode, encode
+from starcube.llm.bpe import Lexicon, Vocabulary, compile_lexicon, compile_tokenizer, decode, encode
 
 
 @pytest.fixture(scope="module")
@@ -25,6 +26,18 @@ def test_lexicon_finds_its_words_only():
     assert Lexicon(compile_lexicon({})).find([b"a", b""]) == [None, None]
 
 
+def test_words_merged_together_keep_their_own_tokens(tokenizer):
+    rng = random.Random(5)
+    words = ["".join(rng.choices("aeinorst", k=length)) for length in range(1, 60) for _ in range(20)]
+    with open(tokenizer, encoding="utf-8") as file:
+        vocabulary = Vocabulary(file.read())
+    library = Tokenizer.from_file(tokenizer)
+    merged = vocabulary.merge([b"", *(w.encode() for w in words)])
+    assert [np.frombuffer(ids, np.int32).tolist() for ids in merged] == [
+        [], *(library.encode(w, add_special_tokens=False).ids for w in words)]
+    assert vocabulary.merge([]) == []
+
+
 def test_same_as_library(spark, tokenizer):
     rng = random.Random(9)
     alphabet = list("abcdehlorst  \n\t'.,!?0123ÉéßñÑ日本語🙂 \u0085\u001c​̀½²　\r")
