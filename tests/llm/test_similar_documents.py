@@ -85,17 +85,38 @@ def test_sets_above_the_threshold_share_a_key(percent):
         row, value = np.repeat([0, 1], sizes), np.concatenate([one, two])
         seen = np.where(value % 8 < rng.integers(0, 9), 1 + value % 7, module.FREQUENT + 1 + value % 5).astype(np.int32)
         order = np.lexsort((value, seen, row))
-        row, key = index_keys(row, value[order], seen[order], sizes, percent)
+        row, key, most = index_keys(row, value[order], seen[order], sizes, percent)
         assert set(key[row == 0]) & set(key[row == 1]), size
+        # Under one of these keys each set has room for the other.
+        assert set(key[(row == 0) & (most >= sizes[1])]) & set(key[(row == 1) & (most >= sizes[0])]), size
 
 
 def test_keys_stay_in_proportion_to_the_text():
     size = np.array([6000])
     value = np.arange(6000, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    row, key = index_keys(np.zeros(6000, int), value, np.full(6000, module.FREQUENT + 1), size, 80)
+    row, key, _ = index_keys(np.zeros(6000, int), value, np.full(6000, module.FREQUENT + 1), size, 80)
     assert 0 < len(key) < 6000
 
 
+def test_near_copies_below_the_threshold_are_not_all_compared(spark, monkeypatch):
+    """Made-up copies of one text: with two changed words most link with it, with four none does."""
+    rng = random.Random(5)
+    base = ["b%d" % i for i in range(150)]
+    rows = [(0, " ".join(base))]
+    for d in range(1, 401):
+        copy = list(base)
+        for at in rng.sample(range(150), 2 if d % 4 == 0 else 4):
+            copy[at] = f"own{d}x{at}"
+        rows.append((d, " ".join(copy)))
+    compared = []
+    verified = module._verified
+    monkeypatch.setattr(module, "_verified", lambda pairs, *rest: compared.append(pairs.count()) or verified(
+        pairs, *rest))
+    got = similar_documents(spark.createDataFrame(rows, "doc_id long, text string"), 3, 90).collect()
+    assert sorted(map(tuple, got)) == expected(rows, 90)
+    assert sum(compared) < 5 * len(rows)
+
+
 def test_repeated_rows_and_empty_table(spark):
     schema = "doc_id long, text string"
     twice = spark.createDataFrame([(4, "a b c d"), (4, "a b c d"), (2, "A b c d"), (None, "q")], schema)
