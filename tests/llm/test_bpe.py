@@ -5,9 +5,11 @@ import random
 
 import numpy as np
 import pytest
+import regex
 from tokenizers import Tokenizer
 
-from starcube.llm.bpe import Lexicon, Vocabulary, compile_lexicon, compile_tokenizer, decode, encode
+from starcube.llm.bpe import (
+    SPLIT, Lexicon, Vocabulary, compile_lexicon, compile_tokenizer, decode, encode, split_words)
 
 
 @pytest.fixture(scope="module")
@@ -38,6 +40,26 @@ def test_words_merged_together_keep_their_own_tokens(tokenizer):
     assert vocabulary.merge([]) == []
 
 
+def test_words_of_different_lengths_share_their_steps(tokenizer, monkeypatch):
+    with open(tokenizer, encoding="utf-8") as file:
+        vocabulary = Vocabulary(file.read())
+    words = [b"onesteranthing"[:n] * 2 for n in range(1, 15)]
+    steps = []
+    together = vocabulary._merge_together
+    monkeypatch.setattr(vocabulary, "_merge_together", lambda data: steps.append(len(data)) or together(data))
+    sizes = [len(ids) // 4 for ids in vocabulary.merge(words)]
+    assert steps == [len(words)]
+    assert vocabulary.merged_sizes([b"", *words, b"x" * 100]).tolist() == [0, *sizes, len(vocabulary.merge([b"x" * 100])[0]) // 4]
+
+
+def test_plain_character_classes_split_alike():
+    rng = random.Random(2)
+    characters = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x10000)]))
+    texts = ["".join(rng.choices(characters, k=50)) + "".join(rng.choices("a é1²\u0085\x1c\n'sΩ!", k=50)) for _ in range(2000)]
+    for text in [characters, " ".join(characters), characters + "🙂 a𝐀", *texts]:
+        assert split_words(text) == regex.findall(SPLIT, text)
+
+
 def test_same_as_library(spark, tokenizer):
     rng = random.Random(9)
     alphabet = list("abcdehlorst  \n\t'.,!?0123ÉéßñÑ日本語🙂 \u0085\u001c​̀½²　\r")
