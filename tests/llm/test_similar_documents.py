@@ -117,6 +117,26 @@ def test_near_copies_below_the_threshold_are_not_all_compared(spark, monkeypatch
     assert sum(compared) < 5 * len(rows)
 
 
+def test_large_groups_are_compared_by_their_differences(spark, monkeypatch):
+    """Made-up copies that lack some words of one text: most are just too different to link."""
+    rng = random.Random(8)
+    base = ["b%d" % i for i in range(400)]
+    rows = [(0, " ".join(base))]
+    for d in range(1, 201):
+        copy = list(base)
+        for n, at in enumerate(sorted(rng.sample(range(400), 8 if d % 10 else 5), reverse=True)):
+            copy[at:at + 1] = [f"own{d}x{at}"] if n % 3 == 0 else []
+        rows.append((d, " ".join(copy)))
+    rows.append((201, rows[1][1] + " end"))
+    compared = []
+    verified = module._verified
+    monkeypatch.setattr(module, "_verified", lambda pairs, *rest: compared.append(pairs.count()) or verified(
+        pairs, *rest))
+    got = similar_documents(spark.createDataFrame(rows, "doc_id long, text string"), 3, 90).collect()
+    assert sorted(map(tuple, got)) == expected(rows, 90)
+    assert sum(compared) < len(rows) ** 2 // 8
+
+
 def test_repeated_rows_and_empty_table(spark):
     schema = "doc_id long, text string"
     twice = spark.createDataFrame([(4, "a b c d"), (4, "a b c d"), (2, "A b c d"), (None, "q")], schema)
